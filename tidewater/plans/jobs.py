@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import access, catalog, insights, lineage, policy, process, quality
+from tidewater.plans import sql, stages
 from tidewater.session import new_work_dir
 from tidewater.sources import landing, text_records
 from tidewater.sources.lake import METADATA_ZONE, RAW_ZONE, Lake
@@ -285,3 +286,148 @@ def governance_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed JSON-lines metadata records; skipped lines are counted per file and stored."""
     return _scan(spark, tables_dir, "/lake/govern-zone-metadata/", ".json",
                  text_records.scan_metadata_json, "metadata_json_skipped")
+
+
+# -- zone stages --------------------------------------------------------------------------------
+
+def _sources(spark, tables_dir):
+    return (read_source(spark, tables_dir, "pos_transactions"),
+            read_source(spark, tables_dir, "crm_customers"),
+            read_source(spark, tables_dir, "inventory_products"))
+
+
+def _ingested_lake(spark, tables_dir):
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    ingest = stages.ingest_raw_zone(lake, *_sources(spark, tables_dir))
+    return lake, ingest
+
+
+def _processed_lake(spark, tables_dir):
+    lake, _ = _ingested_lake(spark, tables_dir)
+    return lake, stages.process_zone_build(lake)
+
+
+def _published_lake(spark, tables_dir):
+    lake, _ = _processed_lake(spark, tables_dir)
+    return lake, stages.access_zone_build(lake)
+
+
+def ingest_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the three source tables in a new lake's raw zone as tagged CSV datasets."""
+    lake, ingest = _ingested_lake(spark, tables_dir)
+    stages.raw_prefix_report(lake).write.mode("overwrite").parquet(
+        lake.path(METADATA_ZONE, "reports/raw_prefix_listing.parquet"))
+    return ingest
+
+
+def dataset_metadata_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata records captured while the raw datasets were written."""
+    lake, _ = _ingested_lake(spark, tables_dir)
+    return lake.metadata_records().select(
+        "source_bucket", "object_name", "uploaded_at", "format", "rows", "columns", "column_types", "tags")
+
+
+def process_zone_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, then build the process zone of a new lake."""
+    return _processed_lake(spark, tables_dir)[1]
+
+
+def access_zone_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest and process, then publish the access zone of a new lake."""
+    return _published_lake(spark, tables_dir)[1]
+
+
+def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the eight analyses over a freshly published access zone."""
+    lake, _ = _published_lake(spark, tables_dir)
+    return stages.insights_report(lake)
+
+
+def governance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the governance tables built from the metadata, lineage and quality logs."""
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    return stages.governance_report(lake, read_source(spark, tables_dir, "metadata_records"),
+                                    read_source(spark, tables_dir, "lineage_edges"),
+                                    read_source(spark, tables_dir, "quality_runs"))
+
+
+def publish_masked_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the customer summary with confidential fields masked to the access zone."""
+    lake, _ = _processed_lake(spark, tables_dir)
+    return stages.publish_masked_customer_summary(lake)
+
+
+# -- SQL over the zones -------------------------------------------------------------------------
+
+def _sql_lake(spark, tables_dir):
+    lake, _ = _published_lake(spark, tables_dir)
+    registered = sql.register_zone_tables(lake, reset=True)
+    return lake, registered
+
+
+def register_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a lake and register its ten datasets as zone tables."""
+    return _sql_lake(spark, tables_dir)[1]
+
+
+def sql_over_zones(spark: SparkSession, tables_dir: str,
+                   query: str = "SELECT * FROM access_zone.analytics_sales_by_category "
+                                "ORDER BY month_year, product_category") -> DataFrame:
+    """Run SQL text against the registered zone tables of a new lake."""
+    _sql_lake(spark, tables_dir)
+    return sql.sql_over_zones(spark, query)
+
+
+def sql_sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per payment method, largest total first."""
+    _sql_lake(spark, tables_dir)
+    return spark.sql(sql.SALES_BY_PAYMENT_SQL)
+
+
+def sql_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per payment method, most frequent first."""
+    _sql_lake(spark, tables_dir)
+    return spark.sql(sql.PAYMENT_COUNTS_SQL)
+
+
+def sql_region_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, revenue and mean spend per region and tenure segment."""
+    _sql_lake(spark, tables_dir)
+    return spark.sql(sql.REGION_SEGMENT_SQL)
+
+
+def sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten rows of the processed transactions table."""
+    _sql_lake(spark, tables_dir)
+    return spark.sql(sql.PREVIEW_SQL)
+
+
+def sql_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty transactions with their product's name and category."""
+    _sql_lake(spark, tables_dir)
+    return spark.sql(sql.PRODUCT_JOIN_SQL)
+
+
+def sql_monthly_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the stored monthly summary table and return its rows."""
+    _sql_lake(spark, tables_dir)
+    return sql.create_monthly_summary(spark)
+
+
+def sql_drop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create, then drop the monthly summary table; returns the remaining process-zone tables."""
+    _sql_lake(spark, tables_dir)
+    sql.create_monthly_summary(spark)
+    return sql.drop_monthly_summary(spark)
+
+
+def sql_catalog_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables registered in the three zone databases."""
+    _sql_lake(spark, tables_dir)
+    return sql.catalog_listing(spark)
+
+
+def sql_describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns and types of the processed transactions table."""
+    _sql_lake(spark, tables_dir)
+    return sql.describe_processed_transactions(spark)

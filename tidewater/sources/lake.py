@@ -39,7 +39,11 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read, an unquoted empty field is NULL and a quoted empty field ("") is the empty string:
+# the parser reports unquoted empties as the null token, set here to a control character
+# that never appears in business text.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST",
+                    "nullValue": "\u0000", "emptyValue": ""}
 
 METADATA_LOG_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
