@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import money_sum
+from tidewater.operators.access import CUSTOMER_SUMMARY_SQL, PRODUCT_PERFORMANCE_SQL
 
 BLANK_CATEGORY_LABEL = "(blank)"
 
@@ -117,3 +118,86 @@ def recommendations(efficiency: DataFrame, lifetime_value: DataFrame) -> DataFra
             .unionByName(_arg_max(lifetime_value, "customer_segment", "avg_customer_value",
                                   "valuable_segment"))
             .unionByName(_arg_max(efficiency, "category", "revenue_per_product", "efficient_category")))
+
+
+# Reference SQL (DuckDB dialect) over the source tables for the analyses.
+SEGMENT_ANALYSIS_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL}),
+g AS (
+  SELECT customer_segment, count(*) AS customer_count,
+         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_spend,
+         avg(average_spend) AS average_spend, CAST(sum(transaction_count) AS BIGINT) AS transaction_count
+  FROM s WHERE customer_segment IS NOT NULL GROUP BY customer_segment
+)
+SELECT *, customer_count * 100.0 / sum(customer_count) OVER () AS percent_of_customers,
+       CASE WHEN sum(total_spend) OVER () <> 0 THEN total_spend * 100.0 / sum(total_spend) OVER () END
+         AS percent_of_revenue
+FROM g
+"""
+
+SEGMENT_LIFETIME_VALUE_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL})
+SELECT customer_segment, count(*) AS customer_count,
+       coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_revenue,
+       avg(total_spend) AS avg_customer_value, avg(transaction_count) AS avg_transactions,
+       CASE WHEN count(*) * avg(transaction_count) <> 0 THEN
+         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0)
+         / (count(*) * avg(transaction_count)) END AS avg_transaction_value
+FROM s WHERE customer_segment IS NOT NULL GROUP BY customer_segment
+"""
+
+CATEGORY_EFFICIENCY_SQL = f"""
+WITH p AS ({PRODUCT_PERFORMANCE_SQL}),
+g AS (
+  SELECT category, CAST(sum(sales_count) AS BIGINT) AS total_sales,
+         coalesce(CAST(sum(CAST(total_revenue AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_revenue,
+         count(*) AS product_count
+  FROM p WHERE category IS NOT NULL GROUP BY category
+)
+SELECT *, total_revenue / product_count AS revenue_per_product,
+       total_sales * 1.0 / product_count AS sales_per_product
+FROM g ORDER BY revenue_per_product DESC, category
+"""
+
+RFM_SEGMENT_ANALYSIS_SQL = f"""
+WITH s AS ({CUSTOMER_SUMMARY_SQL}),
+g AS (
+  SELECT rfm_segment, count(*) AS customer_count,
+         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_revenue,
+         CAST(sum(transaction_count) AS BIGINT) AS transaction_count
+  FROM s GROUP BY rfm_segment
+)
+SELECT *, customer_count * 100.0 / sum(customer_count) OVER () AS percent_customers,
+       CASE WHEN sum(total_revenue) OVER () <> 0 THEN total_revenue * 100.0 / sum(total_revenue) OVER () END
+         AS percent_revenue
+FROM g
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT product_id, product_name, category, sales_count, total_revenue, average_price
+FROM ({PRODUCT_PERFORMANCE_SQL})
+ORDER BY total_revenue DESC, product_id ASC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST
+LIMIT 10
+"""
+
+TOP_RFM_SEGMENTS_SQL = f"""
+SELECT rfm_segment, customer_count, percent_customers, percent_revenue
+FROM ({RFM_SEGMENT_ANALYSIS_SQL})
+ORDER BY total_revenue DESC, rfm_segment
+LIMIT 5
+"""
+
+RECOMMENDATIONS_SQL = f"""
+WITH e AS ({CATEGORY_EFFICIENCY_SQL}), l AS ({SEGMENT_LIFETIME_VALUE_SQL})
+SELECT 'top_category' AS recommendation,
+       (SELECT category FROM e WHERE total_revenue IS NOT NULL
+        ORDER BY total_revenue DESC, category LIMIT 1) AS value
+UNION ALL
+SELECT 'valuable_segment',
+       (SELECT customer_segment FROM l WHERE avg_customer_value IS NOT NULL
+        ORDER BY avg_customer_value DESC, customer_segment LIMIT 1)
+UNION ALL
+SELECT 'efficient_category',
+       (SELECT category FROM e WHERE revenue_per_product IS NOT NULL
+        ORDER BY revenue_per_product DESC, category LIMIT 1)
+"""

@@ -13,6 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.process import (ENRICHED_CUSTOMERS_SQL, STANDARDIZED_PRODUCTS_SQL,
+                                         STANDARDIZED_TRANSACTIONS_SQL)
+
 # Rule sets of the processed tables: columns that must have no nulls, and columns that must be unique.
 QUALITY_RULES: dict[str, dict[str, list[str]]] = {
     "processed_transactions": {
@@ -153,3 +156,31 @@ FROM ({QUALITY_REPORT_SQL}) GROUP BY dataset, check_type
 FAILED_CHECKS_SQL = f"""
 SELECT * FROM ({QUALITY_REPORT_SQL}) WHERE passed = false
 """
+
+
+def _null_check_sql(dataset: str, table_sql: str, columns: list[str]) -> str:
+    parts = [f"""SELECT '{dataset}' AS dataset, '{c}' AS "column",
+       count(*) FILTER (WHERE "{c}" IS NULL) AS null_count FROM ({table_sql})""" for c in columns]
+    return " UNION ALL ".join(parts)
+
+
+def _unique_check_sql(dataset: str, table_sql: str, columns: list[str]) -> str:
+    parts = [f"""SELECT '{dataset}' AS dataset, '{c}' AS "column",
+       count(*) - count(DISTINCT "{c}") AS duplicate_count FROM ({table_sql})""" for c in columns]
+    return " UNION ALL ".join(parts)
+
+
+def _processed_sql():
+    return {"processed_transactions": STANDARDIZED_TRANSACTIONS_SQL,
+            "processed_customers": ENRICHED_CUSTOMERS_SQL,
+            "processed_products": STANDARDIZED_PRODUCTS_SQL}
+
+
+# Reference SQL (DuckDB dialect) for the rule-set checks over the source tables.
+CHECK_NO_NULLS_SQL = "SELECT dataset, \"column\", null_count, null_count = 0 AS passed, " \
+    "CAST(null_count AS VARCHAR) || ' null values found' AS details FROM (" + " UNION ALL ".join(
+        _null_check_sql(d, sql, QUALITY_RULES[d]["no_nulls"]) for d, sql in _processed_sql().items()) + ")"
+
+CHECK_UNIQUE_SQL = "SELECT dataset, \"column\", duplicate_count, duplicate_count = 0 AS passed, " \
+    "CAST(duplicate_count AS VARCHAR) || ' duplicate values found' AS details FROM (" + " UNION ALL ".join(
+        _unique_check_sql(d, sql, QUALITY_RULES[d]["unique"]) for d, sql in _processed_sql().items()) + ")"
