@@ -60,3 +60,21 @@ def test_mask_hides_address_and_keeps_joinability(spark):
     assert masked[0] == masked[4]
     assert len({masked[0], masked[1], masked[2], masked[3]}) == 4
     assert df.select(F.count_distinct(mask_text("email"))).first()[0] == 4
+
+
+def test_day_and_month_arithmetic_ignore_session_time_zone(spark):
+    from tidewater.functions import year_month
+    rows = [(datetime(2024, 3, 9, 12), datetime(2024, 3, 10, 12)), (datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11)),
+            (datetime(2024, 10, 31, 23, 59, 59, 999999), datetime(2024, 11, 3, 1, 30))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(df.select(floored_days("a", "b"), year_month("a"), year_month("b")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert [tuple(r) for r in results[0]] == [(1, "2024-03", "2024-03"), (0, "2024-03", "2024-03"),
+                                              (2, "2024-10", "2024-11")]

@@ -10,10 +10,14 @@ from tidewater.functions.columns import (
     money_avg,
     money_sum,
     nan_to_null,
+    ntz_literal,
     title_case,
+    wall_clock_micros,
+    year_month,
 )
 
 __all__ = [
     "band_above", "band_at_most", "band_below", "floored_days", "lookup", "mask_text",
-    "money_avg", "money_sum", "nan_to_null", "title_case",
+    "money_avg", "money_sum", "nan_to_null", "ntz_literal", "title_case", "wall_clock_micros",
+    "year_month",
 ]

@@ -71,11 +71,36 @@ def lookup(c: Column | str, mapping: Mapping[str, str], keep_unmatched: bool = F
     return F.coalesce(found, c) if keep_unmatched else found
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A TIMESTAMP_NTZ literal: the wall-clock value, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ value's wall-clock reading.
+
+    Built from the calendar date and the time of day, so no session time zone
+    (and no daylight-saving shift) enters the arithmetic.
+    """
+    ts = _col(ts)
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(MICROS_PER_DAY)
+            + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
+
+
 def floored_days(start: Column | str, end: Column | str | datetime) -> Column:
-    """Whole days from ``start`` to ``end``, floored (+12 h is 0, -12 h is -1)."""
-    end_col = F.lit(end) if isinstance(end, datetime) else _col(end)
-    micros = F.timestamp_diff("MICROSECOND", _col(start), end_col)
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
+    """Whole days from ``start`` to ``end`` (TIMESTAMP_NTZ), floored: +12 h is 0, -12 h is -1."""
+    end_col = ntz_literal(end) if isinstance(end, datetime) else _col(end)
+    micros = wall_clock_micros(end_col) - wall_clock_micros(start)
+    return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+
+def year_month(ts: Column | str) -> Column:
+    """``yyyy-MM`` text of a timestamp's calendar month; NULL stays NULL."""
+    ts = _col(ts)
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def title_case(c: Column | str) -> Column:

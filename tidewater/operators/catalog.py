@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import ntz_literal
+
 UNKNOWN = "unknown"
 RETENTION_AS_OF = datetime(2027, 1, 1)
 
@@ -57,7 +59,7 @@ def retention_expiry(catalog: DataFrame, zones: DataFrame, as_of: datetime = RET
         "source_bucket", "object_name", "uploaded_at",
         F.col("retention_days").cast("int").alias("retention_days"),
         expires.alias("expires_at")).withColumn(
-        "expired", F.col("expires_at").isNotNull() & (F.col("expires_at") <= F.lit(as_of)))
+        "expired", F.col("expires_at").isNotNull() & (F.col("expires_at") <= ntz_literal(as_of)))
 
 
 METADATA_CATALOG_SQL = """

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import band_below, floored_days, lookup, nan_to_null, title_case
+from tidewater.functions import band_below, floored_days, lookup, nan_to_null, title_case, year_month
 
 # Till spellings of each payment label; matching is exact (case and spaces matter).
 PAYMENT_SPELLINGS = {
@@ -139,8 +139,7 @@ def transaction_product_view(transactions: DataFrame, products: DataFrame) -> Da
     dim = products.select("product_id", "product_name", "category", "price_tier")
     joined = transactions.join(dim, on="product_id", how="left")
     cols = transactions.columns + ["product_name", "category", "price_tier"]
-    return joined.select(*cols).withColumn(
-        "month_year", F.date_format("transaction_date", "yyyy-MM"))
+    return joined.select(*cols).withColumn("month_year", year_month("transaction_date"))
 
 
 # Reference SQL (DuckDB dialect) over the source tables, used to check the cleaning rules.

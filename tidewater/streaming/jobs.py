@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import year_month
 from tidewater.operators import process
 from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
 from tidewater.session import join_path
@@ -64,7 +65,7 @@ def streaming_sales_by_category(spark: SparkSession, source_dir: str, products:
         tx = process.standardize_transactions(_stream(spark, source_dir, POS_TRANSACTIONS,
                                                       max_files_per_trigger))
         joined = tx.join(dim, on="product_id", how="left")
-        return (joined.withColumn("month_year", F.date_format("transaction_date", "yyyy-MM"))
+        return (joined.withColumn("month_year", year_month("transaction_date"))
                 .where(F.col("category").isNotNull() & F.col("month_year").isNotNull())
                 .select(F.col("category").alias("product_category"), "month_year", "transaction_id",
                         F.round(F.col("amount") * 100).cast("bigint").alias("cents")))
