@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import band_above, band_at_most, floored_days, money_sum
+from tidewater.session import shared_dir
 from tidewater.operators.process import (ENRICHED_CUSTOMERS_SQL, STANDARDIZED_PRODUCTS_SQL,
                                          STANDARDIZED_TRANSACTIONS_SQL,
                                          TRANSACTION_PRODUCT_VIEW_SQL)
@@ -151,18 +152,37 @@ def product_performance(transactions: DataFrame, products: DataFrame) -> DataFra
         F.try_divide(F.col("_cents") / F.lit(100.0), F.col("_amounts").cast("double")).alias("average_price"),
         "product_name", "category", "price_tier", "availability",
         F.coalesce(F.col("_cents") * copies, F.lit(0)).alias("_revenue_cents"))
-    in_category = Window.partitionBy("category")
-    by_sales = in_category.orderBy(F.desc("sales_count"))
-    peers = by_sales.rangeBetween(0, 0)
-    mean_rank = (F.rank().over(by_sales) + (F.count(F.lit(1)).over(peers) - 1) / 2.0).cast("double")
-    category_cents = F.sum("_revenue_cents").over(in_category)
-    has_category = F.col("category").isNotNull()
-    share = F.try_divide(F.col("_revenue_cents").cast("double"), category_cents.cast("double")) * 100
-    return out.select(
-        "product_id", "sales_count", "total_revenue", "average_price", "product_name",
-        "category", "price_tier", "availability",
-        F.when(has_category, mean_rank).alias("sales_rank_in_category"),
-        F.when(has_category, share).alias("percent_of_category_sales"))
+    # The per-product table is read three times (rows, ranks, category totals); it is one row
+    # per product, so it is checkpointed once to the shared folder instead of re-aggregating sales.
+    shared_dir(out.sparkSession)
+    return with_category_rank_and_share(out.checkpoint())
+
+
+def with_category_rank_and_share(out: DataFrame) -> DataFrame:
+    """Add the mean descending rank of ``sales_count`` and the revenue share within each category.
+
+    A window over all products of a category would sort a whole category in
+    one task.  Instead the products are counted per (category, sales_count):
+    the rank of a count is one plus the products with a larger count, and
+    ties share the mean of their positions.  That window runs over distinct
+    counts only, and category totals come from a plain aggregation; both
+    small tables are joined back by key.
+    """
+    ranked = out.where(F.col("category").isNotNull())
+    counts = ranked.groupBy("category", "sales_count").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("category").orderBy(F.desc("sales_count")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        "category", "sales_count",
+        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + (F.col("_n") + 1) / 2.0)
+        .cast("double").alias("sales_rank_in_category"))
+    totals = ranked.groupBy("category").agg(F.sum("_revenue_cents").alias("_category_cents"))
+    share = F.try_divide(F.col("_revenue_cents").cast("double"), F.col("_category_cents").cast("double")) * 100
+    return (out.join(ranks, on=["category", "sales_count"], how="left")
+            .join(totals, on="category", how="left")
+            .select("product_id", "sales_count", "total_revenue", "average_price", "product_name",
+                    "category", "price_tier", "availability", "sales_rank_in_category",
+                    share.alias("percent_of_category_sales")))
 
 
 _TX_SQL = STANDARDIZED_TRANSACTIONS_SQL

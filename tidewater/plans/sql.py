@@ -141,17 +141,23 @@ def create_monthly_summary(spark: SparkSession) -> DataFrame:
     return spark.table("process_zone.monthly_summary")
 
 
+def zone_tables(spark: SparkSession, database: str) -> DataFrame:
+    """Persistent tables of one zone database (session temporary views are not part of a zone)."""
+    listing = spark.sql(f"SHOW TABLES IN {database}")
+    return listing.where((listing["namespace"] == database) & ~listing["isTemporary"])
+
+
 def drop_monthly_summary(spark: SparkSession) -> DataFrame:
     """Drop ``process_zone.monthly_summary`` (fails when missing); returns the remaining tables."""
     spark.sql(DROP_MONTHLY_SUMMARY)
-    return spark.sql("SHOW TABLES IN process_zone")
+    return zone_tables(spark, "process_zone")
 
 
 def catalog_listing(spark: SparkSession) -> DataFrame:
     """Tables of the three zone databases: namespace, tableName, isTemporary."""
     out = None
     for database in ZONE_DATABASES:
-        part = spark.sql(f"SHOW TABLES IN {database}")
+        part = zone_tables(spark, database)
         out = part if out is None else out.unionByName(part)
     return out
 
