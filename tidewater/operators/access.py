@@ -56,11 +56,11 @@ def sales_by_category(view: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("month_year"), F.asc_nulls_last("product_category")))
 
 
-def approx_sales_by_category(view: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_sales_by_category(view: DataFrame, relative_sd: float = 0.015) -> DataFrame:
     """``sales_by_category`` with a HyperLogLog++ estimate of distinct transactions.
 
     The sketch keeps a fixed-size state per group, so the distinct count needs
-    no shuffle of (group, id) pairs; with a 1% relative standard deviation the
+    no shuffle of (group, id) pairs; with a 1.5% relative standard deviation the
     estimate is within 5% for nearly every group.  It is clamped to the group's
     row count and to at least 1.
     """

@@ -138,8 +138,9 @@ def mask_columns(df: DataFrame, classification: str = "confidential", policy=SEC
     return df.withColumns({c: mask_text(F.col(c)) for c in targets})
 
 
-ACCESS_AUDIT_SQL = """
-WITH grants(zone, action, role) AS (VALUES
+# Reference SQL (DuckDB dialect) restating the declared policy as rows.
+POLICY_GRANTS_SQL = """
+SELECT * FROM (VALUES
   ('raw-ingestion-zone','read','admin'), ('raw-ingestion-zone','read','data_engineer'),
   ('raw-ingestion-zone','read','data_scientist'), ('raw-ingestion-zone','write','admin'),
   ('raw-ingestion-zone','write','data_engineer'), ('raw-ingestion-zone','write','system_integrator'),
@@ -159,7 +160,11 @@ WITH grants(zone, action, role) AS (VALUES
   ('govern-zone-security','read','admin'), ('govern-zone-security','read','security_team'),
   ('govern-zone-security','read','compliance_officer'), ('govern-zone-security','write','admin'),
   ('govern-zone-security','write','system'), ('govern-zone-security','delete','admin')
-), members(role, member) AS (VALUES
+) AS t(zone, action, role)
+"""
+
+POLICY_ROLE_MEMBERS_SQL = """
+SELECT * FROM (VALUES
   ('admin','data_lake_admin'), ('admin','chief_data_officer'),
   ('data_engineer','etl_developers'), ('data_engineer','integration_specialists'),
   ('data_scientist','ml_engineers'), ('data_scientist','research_scientists'),
@@ -168,7 +173,30 @@ WITH grants(zone, action, role) AS (VALUES
   ('business_user','functional_teams'),
   ('governance_team','data_stewards'), ('governance_team','data_governance_committee'),
   ('security_team','security_analysts'), ('security_team','compliance_officers')
-), perms AS (
+) AS t(role, member)
+"""
+
+POLICY_ZONES_SQL = """
+SELECT zone, encryption, retention, CAST(retention_days AS INTEGER) AS retention_days
+FROM (VALUES ('raw-ingestion-zone', 'required', '90 days', 90),
+             ('process-zone', 'required', '180 days', 180),
+             ('access-zone', 'required', '365 days', 365),
+             ('govern-zone-metadata', 'required', 'permanent', NULL),
+             ('govern-zone-security', 'required', '5 years', 1825)) AS t(zone, encryption, retention, retention_days)
+"""
+
+POLICY_CLASSIFICATIONS_SQL = """
+SELECT * FROM (VALUES
+  ('public', 'none', 'optional', CAST([] AS VARCHAR[]), false),
+  ('internal', 'authenticated_users', 'required', CAST([] AS VARCHAR[]), false),
+  ('confidential', 'authorized_roles', 'required', ['email', 'phone', 'address'], false),
+  ('restricted', 'explicit_grants', 'required', ['personal_identifiers', 'financial_data', 'health_data'], true)
+) AS t(classification, access_restriction, encryption, mask_fields, audit_access)
+"""
+
+ACCESS_AUDIT_SQL = f"""
+WITH grants AS ({POLICY_GRANTS_SQL}), members AS ({POLICY_ROLE_MEMBERS_SQL}),
+perms AS (
   SELECT role AS principal, zone, action FROM grants
   UNION SELECT m.member, g.zone, g.action FROM grants g JOIN members m ON g.role = m.role
 )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators import access, process
 from tidewater.plans import stages
 from tidewater.schemas import CRM_CUSTOMERS, INVENTORY_PRODUCTS, POS_TRANSACTIONS
 from tidewater.sources.lake import ACCESS_ZONE, CSV_READ_OPTIONS, PROCESS_ZONE, RAW_ZONE, Lake
@@ -165,3 +166,84 @@ def catalog_listing(spark: SparkSession) -> DataFrame:
 def describe_processed_transactions(spark: SparkSession) -> DataFrame:
     """Columns and types of ``process_zone.sales_transactions``, in order."""
     return spark.sql("DESCRIBE TABLE process_zone.sales_transactions")
+
+
+# Reference SQL (DuckDB dialect) over the source tables for the SQL reports and listings.
+_TX = process.STANDARDIZED_TRANSACTIONS_SQL
+_CUSTOMERS = process.ENRICHED_CUSTOMERS_SQL
+
+SALES_BY_PAYMENT_REFERENCE_SQL = f"""
+SELECT payment_method, count(*) AS transaction_count,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_sales,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS average_sale
+FROM ({_TX}) GROUP BY payment_method
+ORDER BY total_sales DESC NULLS LAST, payment_method ASC NULLS LAST
+"""
+
+PAYMENT_COUNTS_REFERENCE_SQL = f"""
+SELECT payment_method, count(*) AS transaction_count,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS avg_amount
+FROM ({_TX}) GROUP BY payment_method
+ORDER BY transaction_count DESC, payment_method ASC NULLS LAST
+"""
+
+REGION_SEGMENT_REFERENCE_SQL = f"""
+WITH customer_spend AS (
+  SELECT c.customer_id, c.region, c.customer_segment, count(*) AS transaction_count,
+         sum(CAST(t.amount AS DECIMAL(18, 2))) AS total_spend
+  FROM ({_CUSTOMERS}) c JOIN ({_TX}) t ON c.customer_id = t.customer_id
+  GROUP BY c.customer_id, c.region, c.customer_segment
+)
+SELECT region, customer_segment, count(*) AS customer_count,
+       CAST(sum(total_spend) AS DOUBLE) AS total_revenue,
+       CAST(sum(total_spend) AS DOUBLE) / count(total_spend) AS avg_customer_spend
+FROM customer_spend GROUP BY region, customer_segment
+ORDER BY region ASC NULLS LAST, total_revenue DESC NULLS LAST, customer_segment ASC NULLS LAST
+"""
+
+MONTHLY_SUMMARY_REFERENCE_SQL = f"""
+SELECT year, month, count(*) AS transaction_count,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount
+FROM ({_TX}) GROUP BY year, month
+"""
+
+CATALOG_LISTING_REFERENCE_SQL = """
+SELECT * FROM (VALUES
+  ('raw_ingestion_zone', 'sales_transactions', false), ('raw_ingestion_zone', 'crm_customers', false),
+  ('raw_ingestion_zone', 'inventory_products', false), ('process_zone', 'sales_transactions', false),
+  ('process_zone', 'crm_customers', false), ('process_zone', 'inventory_products', false),
+  ('process_zone', 'integrated_transaction_product_view', false),
+  ('access_zone', 'analytics_sales_by_category', false), ('access_zone', 'analytics_customer_summary', false),
+  ('access_zone', 'analytics_product_performance', false)
+) AS t(namespace, tableName, isTemporary)
+"""
+
+DROP_TABLE_REFERENCE_SQL = f"""
+SELECT * FROM ({CATALOG_LISTING_REFERENCE_SQL}) WHERE namespace = 'process_zone'
+"""
+
+DESCRIBE_REFERENCE_SQL = """
+SELECT col_name, data_type, CAST(NULL AS VARCHAR) AS comment FROM (VALUES
+  ('transaction_id', 'bigint'), ('customer_id', 'string'), ('transaction_date', 'timestamp_ntz'),
+  ('product_id', 'string'), ('amount', 'double'), ('payment_method', 'string'), ('source_file', 'string'),
+  ('loaded_at', 'timestamp_ntz'), ('year', 'int'), ('month', 'int'), ('day', 'int'), ('day_of_week', 'int'),
+  ('amount_category', 'string')
+) AS t(col_name, data_type)
+"""
+
+REGISTER_ZONE_TABLES_REFERENCE_SQL = f"""
+SELECT 'raw_ingestion_zone' AS database, 'sales_transactions' AS table_name, count(*) AS row_count
+  FROM pos_transactions
+UNION ALL SELECT 'raw_ingestion_zone', 'crm_customers', count(*) FROM crm_customers
+UNION ALL SELECT 'raw_ingestion_zone', 'inventory_products', count(*) FROM inventory_products
+UNION ALL SELECT 'process_zone', 'sales_transactions', count(*) FROM pos_transactions
+UNION ALL SELECT 'process_zone', 'crm_customers', count(*) FROM crm_customers
+UNION ALL SELECT 'process_zone', 'inventory_products', count(*) FROM inventory_products
+UNION ALL SELECT 'process_zone', 'integrated_transaction_product_view', count(*)
+  FROM ({process.TRANSACTION_PRODUCT_VIEW_SQL})
+UNION ALL SELECT 'access_zone', 'analytics_sales_by_category', count(*) FROM ({access.SALES_BY_CATEGORY_SQL})
+UNION ALL SELECT 'access_zone', 'analytics_customer_summary', count(*) FROM ({access.CUSTOMER_SUMMARY_SQL})
+UNION ALL SELECT 'access_zone', 'analytics_product_performance', count(*)
+  FROM ({access.PRODUCT_PERFORMANCE_SQL})
+"""

@@ -261,3 +261,53 @@ def publish_masked_customer_summary(lake: Lake) -> DataFrame:
         (PROCESS_ZONE, PROCESSED_CUSTOMERS, ACCESS_ZONE, CUSTOMER_SUMMARY_MASKED, "Masked customer summary"),
     ])
     return lake.read(ACCESS_ZONE, CUSTOMER_SUMMARY_MASKED, "parquet")
+
+
+# Reference SQL (DuckDB dialect) over the source tables for the stage job summaries.
+INGEST_RAW_ZONE_SQL = """
+SELECT 'raw-ingestion-zone' AS zone, 'sales/transactions.csv' AS object_name, 'csv' AS format,
+       count(*) AS row_count, true AS listed FROM pos_transactions
+UNION ALL SELECT 'raw-ingestion-zone', 'crm/customers.csv', 'csv', count(*), true FROM crm_customers
+UNION ALL SELECT 'raw-ingestion-zone', 'inventory/products.csv', 'csv', count(*), true FROM inventory_products
+"""
+
+PROCESS_ZONE_BUILD_SQL = f"""
+SELECT 'process-zone' AS zone, 'sales/transactions.parquet' AS object_name, count(*) AS row_count
+  FROM pos_transactions
+UNION ALL SELECT 'process-zone', 'crm/customers.parquet', count(*) FROM crm_customers
+UNION ALL SELECT 'process-zone', 'inventory/products.parquet', count(*) FROM inventory_products
+UNION ALL SELECT 'process-zone', 'integrated/transaction_product_view.parquet', count(*)
+  FROM ({process.TRANSACTION_PRODUCT_VIEW_SQL})
+"""
+
+ACCESS_ZONE_BUILD_SQL = f"""
+SELECT 'access-zone' AS zone, 'analytics/sales_by_category.parquet' AS object_name, count(*) AS row_count
+  FROM ({access.SALES_BY_CATEGORY_SQL})
+UNION ALL SELECT 'access-zone', 'analytics/sales_by_category.csv', count(*) FROM ({access.SALES_BY_CATEGORY_SQL})
+UNION ALL SELECT 'access-zone', 'analytics/customer_summary.parquet', count(*) FROM ({access.CUSTOMER_SUMMARY_SQL})
+UNION ALL SELECT 'access-zone', 'analytics/product_performance.parquet', count(*)
+  FROM ({access.PRODUCT_PERFORMANCE_SQL})
+"""
+
+INSIGHTS_REPORT_SQL = f"""
+SELECT 'category_trends' AS output, count(DISTINCT month_year) AS row_count FROM ({access.SALES_BY_CATEGORY_SQL})
+UNION ALL SELECT 'segment_analysis', count(*) FROM ({insights.SEGMENT_ANALYSIS_SQL})
+UNION ALL SELECT 'top_products', count(*) FROM ({insights.TOP_PRODUCTS_SQL})
+UNION ALL SELECT 'segment_lifetime_value', count(*) FROM ({insights.SEGMENT_LIFETIME_VALUE_SQL})
+UNION ALL SELECT 'category_efficiency', count(*) FROM ({insights.CATEGORY_EFFICIENCY_SQL})
+UNION ALL SELECT 'rfm_segment_analysis', count(*) FROM ({insights.RFM_SEGMENT_ANALYSIS_SQL})
+UNION ALL SELECT 'top_rfm_segments', count(*) FROM ({insights.TOP_RFM_SEGMENTS_SQL})
+UNION ALL SELECT 'recommendations', count(*) FROM ({insights.RECOMMENDATIONS_SQL})
+"""
+
+GOVERNANCE_REPORT_SQL = f"""
+SELECT 'metadata_catalog' AS output, count(*) AS row_count FROM ({catalog.METADATA_CATALOG_SQL})
+UNION ALL SELECT 'lineage_trace', count(*) FROM ({lineage.LINEAGE_TRACE_SQL})
+UNION ALL SELECT 'quality_report', count(*) FROM ({quality.QUALITY_REPORT_SQL})
+UNION ALL SELECT 'quality_pass_rate', count(*) FROM ({quality.QUALITY_PASS_RATE_SQL})
+UNION ALL SELECT 'failed_checks', count(*) FROM ({quality.FAILED_CHECKS_SQL})
+UNION ALL SELECT 'policy_zones', count(*) FROM ({policy.POLICY_ZONES_SQL})
+UNION ALL SELECT 'policy_grants', count(*) FROM ({policy.POLICY_GRANTS_SQL})
+UNION ALL SELECT 'policy_classifications', count(*) FROM ({policy.POLICY_CLASSIFICATIONS_SQL})
+UNION ALL SELECT 'policy_role_members', count(*) FROM ({policy.POLICY_ROLE_MEMBERS_SQL})
+"""
