@@ -1,0 +1,79 @@
+"""Run the sample tables through every stage and check figures worked out by hand."""
+
+import pytest
+
+from tidewater.operators import catalog, insights, quality
+from tidewater.plans import stages
+from tidewater.session import new_work_dir
+from tidewater.sources.lake import Lake, catalog_records
+from tidewater.sources.samples import sample_customers, sample_products, sample_transactions
+
+
+@pytest.fixture(scope="module")
+def lake(spark):
+    lake = Lake(spark, new_work_dir(spark, "sample-lake"))
+    stages.ingest_raw_zone(lake, sample_transactions(spark), sample_customers(spark), sample_products(spark))
+    stages.process_zone_build(lake)
+    stages.access_zone_build(lake)
+    return lake
+
+
+def test_processed_tables(lake):
+    tx = lake.read("process-zone", stages.PROCESSED_TRANSACTIONS, "parquet")
+    assert round(tx.agg({"amount": "sum"}).first()[0], 2) == 55045.00
+    bands = {r.amount_category: r["count"] for r in tx.groupBy("amount_category").count().collect()}
+    assert bands == {"Low": 111, "Medium": 333, "High": 556}
+    customers = lake.read("process-zone", stages.PROCESSED_CUSTOMERS, "parquet")
+    segments = {r.customer_segment: r["count"] for r in customers.groupBy("customer_segment").count().collect()}
+    assert segments == {"Loyal": 1, "Regular": 99}
+    regions = {r.region: r["count"] for r in customers.groupBy("region").count().collect()}
+    assert regions == {"North America": 40, "Europe": 60}
+    products = lake.read("process-zone", stages.PROCESSED_PRODUCTS, "parquet")
+    tiers = {r.price_tier: r["count"] for r in products.groupBy("price_tier").count().collect()}
+    assert tiers == {"Budget": 7, "Standard": 16, "Premium": 27}
+    stock = {r.availability: r["count"] for r in products.groupBy("availability").count().collect()}
+    assert stock == {"In Stock": 38, "Out of Stock": 12}
+
+
+def test_access_tables(lake):
+    tables = stages.read_access_tables(lake)
+    assert tables["sales_by_category"].count() == 165
+    summary = tables["customer_summary"].collect()
+    assert {r.rfm_segment for r in summary} == {"3-Recent_2-Regular_2-Medium"}
+    for r in summary:
+        i = int(r.customer_id[4:])
+        assert r.transaction_count == 10 and abs(r.total_spend - (505 + 0.9 * i)) < 1e-9
+        assert r.days_since_last_purchase == -869 - i
+    perf = tables["product_performance"].collect()
+    for r in perf:
+        i = int(r.product_id[4:])
+        assert r.sales_count == 20 and abs(r.total_revenue - (1055 + 1.8 * i)) < 1e-9
+        assert r.sales_rank_in_category == 5.5
+    efficiency = {r.category: r.total_revenue for r in insights.category_efficiency(tables["product_performance"]).collect()}
+    assert efficiency == {"Electronics": 10973.0, "Clothing": 10991.0, "Home": 11009.0, "Books": 11027.0, "Food": 11045.0}
+    top = insights.top_products(tables["product_performance"]).collect()
+    assert [r.product_id for r in top] == [f"PROD{i:03d}" for i in range(50, 40, -1)] and top[0].total_revenue == 1145.0
+    outputs = stages.insights_outputs(tables)
+    picks = {r.recommendation: r.value for r in outputs["recommendations"].collect()}
+    assert picks == {"top_category": "Food", "valuable_segment": "Regular", "efficient_category": "Food"}
+
+
+def test_payment_report(lake, spark):
+    from tidewater.plans import sql
+    sql.register_zone_tables(lake, reset=True)
+    got = {r.payment_method: (r.transaction_count, r.total_sales) for r in spark.sql(sql.SALES_BY_PAYMENT_SQL).collect()}
+    assert got == {"Credit Card": (250, 13727.5), "Debit Card": (250, 13750.0), "Cash": (250, 13772.5),
+                   "Digital Wallet": (250, 13795.0)}
+
+
+def test_governance_logs(lake):
+    report = quality.quality_report(lake.quality_records())
+    assert report.count() == 14 and report.where("NOT passed").count() == 0
+    assert quality.quality_pass_rate(report).count() == 6
+    cat = catalog.metadata_catalog(catalog_records(lake)).collect()
+    zones = {}
+    for r in cat:
+        zones[r.source_bucket] = zones.get(r.source_bucket, 0) + 1
+    assert zones == {"raw-ingestion-zone": 3, "process-zone": 4, "access-zone": 4}
+    assert {r.data_classification for r in cat if r.source_bucket == "raw-ingestion-zone"} == {"internal", "confidential"}
+    assert lake.lineage_records().count() == 11

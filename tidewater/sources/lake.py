@@ -198,3 +198,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+def catalog_records(lake: Lake) -> DataFrame:
+    """The lake's metadata log in the shape of the metadata record table (tags as JSON text)."""
+    log = lake.metadata_records()
+    return log.select(
+        "record_id", "source_bucket", "object_name", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"),
+        "format", F.col("rows").alias("row_count"), F.col("columns").alias("column_names"),
+        F.to_json("tags").alias("tags_json"))
