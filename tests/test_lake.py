@@ -32,7 +32,7 @@ def test_unknown_format_raises(spark):
         lake.write(spark.range(1), "raw-ingestion-zone", "x.json", "json")
 
 
-def test_stage_jobs_hold_contract_rows_and_rerun_cleanly(spark, sf001):
+def test_stage_jobs_store_expected_rows_and_rerun_cleanly(spark, sf001):
     lake = Lake(spark, new_work_dir(spark, "lake"))
     sources = [read_source(spark, sf001, n) for n in ("pos_transactions", "crm_customers", "inventory_products")]
     ingest = {r.object_name: r for r in stages.ingest_raw_zone(lake, *sources).collect()}
@@ -93,3 +93,15 @@ def test_register_and_sql_reports(spark, sf001):
     assert spark.sql(sql.PREVIEW_SQL).count() == 10
     assert spark.sql(sql.PRODUCT_JOIN_SQL).where("product_name IS NULL").count() == 0
     assert sql.sql_over_zones(spark, "CREATE OR REPLACE TEMP VIEW v AS SELECT 1").count() == 0
+
+
+def test_governance_report_on_empty_logs(spark):
+    from tidewater.schemas import LINEAGE_EDGES, METADATA_RECORDS, QUALITY_RUNS
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    empty = [spark.createDataFrame([], s) for s in (METADATA_RECORDS, LINEAGE_EDGES, QUALITY_RUNS)]
+    out = {r.output: r.row_count for r in stages.governance_report(lake, *empty).collect()}
+    assert out == {"metadata_catalog": 0, "lineage_trace": 0, "quality_report": 0, "quality_pass_rate": 0,
+                   "failed_checks": 0, "policy_zones": 5, "policy_grants": 35, "policy_classifications": 4,
+                   "policy_role_members": 15}
+    stored = lake.read("govern-zone-metadata", "reports/metadata_catalog.parquet", "parquet")
+    assert stored.count() == 0 and "data_classification" in stored.columns
