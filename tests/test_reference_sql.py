@@ -13,6 +13,7 @@ from tidewater.sources import landing
 CASES = [
     (jobs.standardize_transactions, process.STANDARDIZED_TRANSACTIONS_SQL),
     (jobs.enrich_customers, process.ENRICHED_CUSTOMERS_SQL),
+    (jobs.current_transactions, process.CURRENT_TRANSACTIONS_SQL),
     (jobs.standardize_products, process.STANDARDIZED_PRODUCTS_SQL),
     (jobs.transaction_product_view, process.TRANSACTION_PRODUCT_VIEW_SQL),
     (jobs.sales_by_category, access.SALES_BY_CATEGORY_SQL),

@@ -142,6 +142,23 @@ def transaction_product_view(transactions: DataFrame, products: DataFrame) -> Da
     return joined.select(*cols).withColumn("month_year", year_month("transaction_date"))
 
 
+def current_transactions(transactions: DataFrame) -> DataFrame:
+    """One row per transaction id: the latest delivery, so re-sends collapse and corrections win.
+
+    The latest ``loaded_at`` wins; remaining ties (exact re-sends) are broken
+    by the other columns so the choice is deterministic.  Picking the row is a
+    combinable ``max_by``, so an id delivered many times is reduced map-side
+    before the shuffle.  Adds ``deliveries``, the number of rows seen for the id.
+    """
+    others = [c for c in transactions.columns if c not in ("transaction_id", "loaded_at")]
+    order = F.struct(F.col("loaded_at"), *[F.col(c) for c in others])
+    value = F.struct(*[F.col(c) for c in transactions.columns if c != "transaction_id"])
+    picked = (transactions.groupBy("transaction_id")
+              .agg(F.max_by(value, order).alias("r"), F.count(F.lit(1)).alias("deliveries")))
+    return picked.select("transaction_id", *[F.col(f"r.{c}").alias(c) for c in transactions.columns
+                                             if c != "transaction_id"], "deliveries")
+
+
 # Reference SQL (DuckDB dialect) over the source tables, used to check the cleaning rules.
 STANDARDIZED_TRANSACTIONS_SQL = """
 SELECT transaction_id, customer_id, transaction_date, product_id,
@@ -211,3 +228,17 @@ SELECT t.*, p.product_name, p.category, p.price_tier,
        strftime(t.transaction_date, '%Y-%m') AS month_year
 FROM t LEFT JOIN p ON t.product_id = p.product_id
 """
+
+CURRENT_TRANSACTIONS_SQL = f"""
+WITH t AS ({STANDARDIZED_TRANSACTIONS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC NULLS LAST,
+           customer_id DESC NULLS LAST, transaction_date DESC NULLS LAST, product_id DESC NULLS LAST,
+           amount DESC NULLS LAST, payment_method DESC NULLS LAST, source_file DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY transaction_id) AS deliveries
+  FROM t
+)
+SELECT transaction_id, customer_id, transaction_date, product_id, amount, payment_method, source_file,
+       loaded_at, year, month, day, day_of_week, amount_category, deliveries
+FROM ranked WHERE rn = 1
+"""

@@ -38,6 +38,11 @@ def standardize_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tx(spark, tables_dir)
 
 
+def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned transactions with re-sends collapsed and corrections applied (latest delivery wins)."""
+    return process.current_transactions(_tx(spark, tables_dir))
+
+
 def enrich_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned CRM customers with tenure, segment and region."""
     return _customers(spark, tables_dir)
