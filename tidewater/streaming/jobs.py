@@ -50,49 +50,47 @@ def streaming_sales_by_category(spark: SparkSession, source_dir: str, products:
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep monthly sales per category current as transactions arrive, late rows included.
 
-    Two stateful queries share the input: one keeps totals and counts per
-    (category, month), the other keeps the distinct (category, month,
-    transaction) keys and counts them.  No watermark is set, so a row counts
-    in its month however late it arrives; the distinct-key state grows with
-    the number of distinct transactions and is spread over the state-store
-    partitions.  Each trigger overwrites the sink with the current values
-    (one row per category and month), which makes replays idempotent.
-    Returns the current table.
+    One stateful query: every arriving row feeds the totals and counts of its
+    (category, month), and the first arrival of each (category, month,
+    transaction) key, found by streaming deduplication, feeds the distinct
+    count.  No watermark is set, so a row counts in its month however late it
+    arrives; the deduplication state grows with the number of distinct
+    transactions and is spread over the state-store partitions.  Each trigger
+    overwrites the sink with the current value of every category and month,
+    so a replayed batch writes the same table.  Returns the stored table.
     """
     dim = process.standardize_products(products).select("product_id", "category")
+    keys = ["product_category", "month_year"]
 
     def view() -> DataFrame:
         tx = process.standardize_transactions(_stream(spark, source_dir, POS_TRANSACTIONS,
                                                       max_files_per_trigger))
-        joined = tx.join(dim, on="product_id", how="left")
-        return (joined.withColumn("month_year", year_month("transaction_date"))
+        return (tx.join(dim, on="product_id", how="left")
+                .withColumn("month_year", year_month("transaction_date"))
                 .where(F.col("category").isNotNull() & F.col("month_year").isNotNull())
                 .select(F.col("category").alias("product_category"), "month_year", "transaction_id",
                         F.round(F.col("amount") * 100).cast("bigint").alias("cents")))
 
-    keys = ["product_category", "month_year"]
-    totals = view().groupBy(*keys).agg(F.sum("cents").alias("cents"),
-                                       F.count("cents").alias("transaction_count"))
-    distinct = (view().dropDuplicates(keys + ["transaction_id"])
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("unique_transaction_count")))
-    for name, frame in (("totals", totals), ("distinct", distinct)):
-        target = join_path(sink_dir, name)
-
-        def overwrite(batch: DataFrame, batch_id: int, target=target) -> None:
-            batch.write.mode("overwrite").parquet(target)
-
-        _run(frame.writeStream.outputMode("complete").foreachBatch(overwrite)
-             .option("checkpointLocation", join_path(checkpoint_dir, name)))
-    current = (spark.read.parquet(join_path(sink_dir, "totals"))
-               .join(spark.read.parquet(join_path(sink_dir, "distinct")), on=keys, how="inner")
-               .select(*keys,
-                       F.coalesce(F.col("cents") / F.lit(100.0), F.lit(0.0)).alias("total_sales"),
-                       F.try_divide(F.col("cents") / F.lit(100.0), F.col("transaction_count").cast("double"))
-                       .alias("average_sale"),
-                       "transaction_count", "unique_transaction_count"))
-    target = join_path(sink_dir, "current")
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    every_row = view().withColumn("first_of_key", F.lit(False))
+    first_rows = (view().dropDuplicates(keys + ["transaction_id"])
+                  .select(*keys, "transaction_id", F.lit(None).cast("bigint").alias("cents"),
+                          F.lit(True).alias("first_of_key")))
+    current = (every_row.unionByName(first_rows).groupBy(*keys).agg(
+        F.sum(F.when(~F.col("first_of_key"), F.col("cents"))).alias("_cents"),
+        F.count(F.when(~F.col("first_of_key"), F.col("cents"))).alias("transaction_count"),
+        F.count(F.when(F.col("first_of_key"), F.lit(1))).alias("unique_transaction_count"))
+        .select(*keys,
+                F.coalesce(F.col("_cents") / F.lit(100.0), F.lit(0.0)).alias("total_sales"),
+                F.try_divide(F.col("_cents") / F.lit(100.0), F.col("transaction_count").cast("double"))
+                .alias("average_sale"),
+                "transaction_count", "unique_transaction_count"))
+
+    def overwrite(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(sink_dir)
+
+    _run(current.writeStream.outputMode("complete").foreachBatch(overwrite)
+         .option("checkpointLocation", checkpoint_dir))
+    return spark.read.parquet(sink_dir)
 
 
 def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir: str,
