@@ -105,3 +105,12 @@ def test_governance_report_on_empty_logs(spark):
                    "policy_role_members": 15}
     stored = lake.read("govern-zone-metadata", "reports/metadata_catalog.parquet", "parquet")
     assert stored.count() == 0 and "data_classification" in stored.columns
+
+
+def test_policy_document_is_stored(spark):
+    import json as _json
+    from tidewater.operators.policy import SECURITY_POLICY
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    target = stages.store_policy_document(lake)
+    (line,) = [r.value for r in spark.read.text(target).collect()]
+    assert _json.loads(line) == SECURITY_POLICY

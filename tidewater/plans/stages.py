@@ -10,6 +10,7 @@ datasets, reading only the checked columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -234,8 +235,24 @@ def governance_outputs(spark: SparkSession, metadata: DataFrame, edges: DataFram
     }
 
 
+POLICY_DOCUMENT = "policies/data_lake_security_policy.json"
+
+
+def store_policy_document(lake: Lake) -> str:
+    """Write the declared security policy, as one JSON document, to the security zone."""
+    target = lake.path(SECURITY_ZONE, POLICY_DOCUMENT)
+    doc = lake.spark.createDataFrame([(json.dumps(policy.SECURITY_POLICY, sort_keys=True),)], "value string")
+    doc.coalesce(1).write.mode("overwrite").text(target)
+    return target
+
+
 def governance_report(lake: Lake, metadata: DataFrame, edges: DataFrame, runs: DataFrame) -> DataFrame:
-    """Store the nine governance tables (policy tables in the security zone); one row per output."""
+    """Store the nine governance tables and the policy document; one row per output table.
+
+    Policy tables and the policy document go to the security zone, the rest
+    to the metadata zone.
+    """
+    store_policy_document(lake)
     rows = []
     for name, df in governance_outputs(lake.spark, metadata, edges, runs).items():
         zone = SECURITY_ZONE if name.startswith("policy_") else METADATA_ZONE
