@@ -140,6 +140,38 @@ def failed_checks(report: DataFrame) -> DataFrame:
     return report.where(F.col("passed") == F.lit(False))
 
 
+# Foreign keys of the processed tables: (dataset, column, referenced dataset, referenced column).
+FOREIGN_KEYS = [
+    ("processed_transactions", "customer_id", "processed_customers", "customer_id"),
+    ("processed_transactions", "product_id", "processed_products", "product_id"),
+]
+
+
+def check_foreign_keys(tables: Mapping[str, DataFrame], foreign_keys=FOREIGN_KEYS) -> DataFrame:
+    """Referential check per foreign key: rows and distinct keys without a referenced record.
+
+    Null keys are not checked.  The fact side is first reduced to one row per
+    key with its row count (partial aggregation absorbs hot keys such as a
+    walk-in account), and only those distinct keys are anti-joined with the
+    referenced keys.
+    """
+    parts = []
+    for dataset, column, ref_dataset, ref_column in foreign_keys:
+        keys = (tables[dataset].where(F.col(column).isNotNull())
+                .groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("rows")))
+        known = tables[ref_dataset].select(F.col(ref_column).alias("key")).where(F.col("key").isNotNull()).distinct()
+        orphans = keys.join(known, on="key", how="left_anti").agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_keys"))
+        parts.append(orphans.select(
+            F.lit(dataset).alias("dataset"), F.lit(column).alias("column"),
+            F.lit(ref_dataset).alias("referenced_dataset"), F.lit(ref_column).alias("referenced_column"),
+            "orphan_rows", "orphan_keys", (F.col("orphan_rows") == 0).alias("passed"),
+            F.concat(F.col("orphan_rows").cast("string"), F.lit(" rows without a referenced record"))
+            .alias("details")))
+    return _union(parts)
+
+
 QUALITY_REPORT_SQL = """
 SELECT run_id, dataset, run_at AS timestamp, c."check" AS check_type, c."column" AS "column",
        c.passed AS passed, c.details AS details
@@ -184,3 +216,20 @@ CHECK_NO_NULLS_SQL = "SELECT dataset, \"column\", null_count, null_count = 0 AS
 CHECK_UNIQUE_SQL = "SELECT dataset, \"column\", duplicate_count, duplicate_count = 0 AS passed, " \
     "CAST(duplicate_count AS VARCHAR) || ' duplicate values found' AS details FROM (" + " UNION ALL ".join(
         _unique_check_sql(d, sql, QUALITY_RULES[d]["unique"]) for d, sql in _processed_sql().items()) + ")"
+
+CHECK_FOREIGN_KEYS_SQL = f"""
+WITH t AS ({STANDARDIZED_TRANSACTIONS_SQL}), c AS ({ENRICHED_CUSTOMERS_SQL}), p AS ({STANDARDIZED_PRODUCTS_SQL}),
+cust AS (
+  SELECT count(*) AS orphan_rows, count(DISTINCT customer_id) AS orphan_keys FROM t
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM c WHERE customer_id IS NOT NULL)
+), prod AS (
+  SELECT count(*) AS orphan_rows, count(DISTINCT product_id) AS orphan_keys FROM t
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM p WHERE product_id IS NOT NULL)
+)
+SELECT 'processed_transactions' AS dataset, 'customer_id' AS "column", 'processed_customers' AS referenced_dataset,
+       'customer_id' AS referenced_column, orphan_rows, orphan_keys, orphan_rows = 0 AS passed,
+       CAST(orphan_rows AS VARCHAR) || ' rows without a referenced record' AS details FROM cust
+UNION ALL
+SELECT 'processed_transactions', 'product_id', 'processed_products', 'product_id', orphan_rows, orphan_keys,
+       orphan_rows = 0, CAST(orphan_rows AS VARCHAR) || ' rows without a referenced record' FROM prod
+"""

@@ -148,6 +148,11 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_unique(_processed_tables(spark, tables_dir))
 
 
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose customer or product has no CRM or catalogue record."""
+    return quality.check_foreign_keys(_processed_tables(spark, tables_dir))
+
+
 def validate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the processed tables and append one run record each to a new quality log."""
     lake = Lake(spark, new_work_dir(spark, "lake"))
