@@ -17,6 +17,7 @@ CASES = [
     (jobs.standardize_products, process.STANDARDIZED_PRODUCTS_SQL),
     (jobs.transaction_product_view, process.TRANSACTION_PRODUCT_VIEW_SQL),
     (jobs.sales_by_category, access.SALES_BY_CATEGORY_SQL),
+    (jobs.late_arrivals, access.LATE_ARRIVALS_SQL),
     (jobs.customer_summary, access.CUSTOMER_SUMMARY_SQL),
     (jobs.product_performance, access.PRODUCT_PERFORMANCE_SQL),
     (jobs.raw_file_landing, landing.RAW_FILE_LANDING_SQL),

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import band_above, band_at_most, floored_days, money_sum
+from tidewater.functions import band_above, band_at_most, floored_days, money_sum, year_month
 from tidewater.session import shared_dir
 from tidewater.operators.process import (ENRICHED_CUSTOMERS_SQL, STANDARDIZED_PRODUCTS_SQL,
                                          STANDARDIZED_TRANSACTIONS_SQL,
@@ -185,6 +185,26 @@ def with_category_rank_and_share(out: DataFrame) -> DataFrame:
                     share.alias("percent_of_category_sales")))
 
 
+def late_arrivals(transactions: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per sale month: rows, rows that landed at least ``late_after_days`` whole days after the
+    sale, their amount, the largest delay and the late share.
+
+    Late rows change totals of months that were already published; this is
+    how far back a refresh of the access zone has to reach.
+    """
+    delay = floored_days("transaction_date", "loaded_at")
+    late = delay >= F.lit(late_after_days)
+    grouped = (transactions.where(F.col("transaction_date").isNotNull())
+               .withColumn("month_year", year_month("transaction_date"))
+               .groupBy("month_year")
+               .agg(F.count(F.lit(1)).alias("transaction_count"),
+                    F.count_if(late).cast("bigint").alias("late_count"),
+                    F.coalesce(money_sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_amount"),
+                    F.max(delay).alias("max_days_late")))
+    return grouped.withColumn(
+        "percent_late", F.col("late_count") / F.col("transaction_count") * 100).orderBy("month_year")
+
+
 _TX_SQL = STANDARDIZED_TRANSACTIONS_SQL
 _CUST_SQL = ENRICHED_CUSTOMERS_SQL
 _PROD_SQL = STANDARDIZED_PRODUCTS_SQL
@@ -258,3 +278,16 @@ SELECT product_id, sales_count, CAST(revenue AS DOUBLE) AS total_revenue, averag
             END AS percent_of_category_sales
 FROM joined
 """
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (
+  SELECT *, strftime(transaction_date, '%Y-%m') AS month_year,
+         CAST(floor((epoch_us(loaded_at) - epoch_us(transaction_date)) / 86400000000.0) AS BIGINT) AS delay
+  FROM ({_TX_SQL}) WHERE transaction_date IS NOT NULL
+)
+SELECT month_year, count(*) AS transaction_count, count(*) FILTER (WHERE delay >= 1) AS late_count,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(18, 2))) FILTER (WHERE delay >= 1) AS DOUBLE), 0.0) AS late_amount,
+       max(delay) AS max_days_late,
+       count(*) FILTER (WHERE delay >= 1) * 100.0 / count(*) AS percent_late
+FROM t GROUP BY month_year ORDER BY month_year
+"""

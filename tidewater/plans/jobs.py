@@ -68,6 +68,11 @@ def approx_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.approx_sales_by_category(_view(spark, tables_dir))
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale month, how many transactions landed late and how late."""
+    return access.late_arrivals(_tx(spark, tables_dir))
+
+
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer RFM summary."""
     return access.customer_summary(_tx(spark, tables_dir), _customers(spark, tables_dir))
