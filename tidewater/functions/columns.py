@@ -100,7 +100,9 @@ def floored_days(start: Column | str, end: Column | str | datetime) -> Column:
 def year_month(ts: Column | str) -> Column:
     """``yyyy-MM`` text of a timestamp's calendar month; NULL stays NULL."""
     ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
+    year, month = F.year(ts), F.month(ts)
+    padded = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
+    return F.when(year < 10000, padded).when(ts.isNotNull(), F.format_string("%d-%02d", year, month))
 
 
 def title_case(c: Column | str) -> Column:
