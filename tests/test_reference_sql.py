@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import rows_of
 from tidewater.operators import access, catalog, insights, lineage, policy, process, quality
 from tidewater.plans import jobs, sql, stages
-from tidewater.sources import landing
+from tidewater.sources import landing, text_records
 
 CASES = [
     (jobs.standardize_transactions, process.STANDARDIZED_TRANSACTIONS_SQL),
@@ -23,6 +23,7 @@ CASES = [
     (jobs.raw_file_landing, landing.RAW_FILE_LANDING_SQL),
     (jobs.zone_inventory, landing.ZONE_INVENTORY_SQL),
     (jobs.file_fingerprint_manifest, landing.FILE_FINGERPRINT_MANIFEST_SQL),
+    (jobs.governance_json_records, text_records.METADATA_JSON_RECORDS_SQL),
     (jobs.check_no_nulls, quality.CHECK_NO_NULLS_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),

@@ -2,7 +2,10 @@
 
 These are the entry points a scheduler calls.  Each reads the source
 tables it needs (declared schemas, pruned columns), runs the operators and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame; no data is collected to the driver.  Jobs whose work
+includes storing a table (landing, manifests, quality runs, stages, SQL
+tables) write into a new lake folder under the session's shared folder and
+return what they stored.
 """
 
 from __future__ import annotations
