@@ -24,6 +24,8 @@ CASES = [
     (jobs.zone_inventory, landing.ZONE_INVENTORY_SQL),
     (jobs.file_fingerprint_manifest, landing.FILE_FINGERPRINT_MANIFEST_SQL),
     (jobs.governance_json_records, text_records.METADATA_JSON_RECORDS_SQL),
+    (jobs.transaction_csv_scan, text_records.TRANSACTION_CSV_SCAN_SQL),
+    (jobs.crm_csv_scan, text_records.CRM_CSV_SCAN_SQL),
     (jobs.check_no_nulls, quality.CHECK_NO_NULLS_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
