@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,11 +100,12 @@ def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir:
     The table is partitioned by a hash bucket of the key.  Each micro-batch
     merges its files into only the buckets it touches: the touched buckets
     are read, merged with the batch (latest version wins, a tie goes to the
-    larger content), staged, and written back with dynamic partition
-    overwrite.  The merge is a maximum, so replaying a batch after a failure
-    gives the same table.  Returns the stored rows.
+    larger content), staged in a sibling folder (a plan may not overwrite
+    what it reads), and written back with dynamic partition overwrite.  The
+    merge is a maximum, so replaying a batch after a failure gives the same
+    table.  Returns the stored rows.
     """
-    staging_root = table_dir.rstrip("/") + "_staging"
+    staging = table_dir.rstrip("/") + "_staging"
 
     def bucket_of(df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64("zone", "object_name"), F.lit(buckets)).cast("int"))
@@ -126,11 +126,9 @@ def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir:
             existing = (spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
                         .select("bucket", "zone", "object_name", "modified_at", "content"))
             merged = latest(existing.unionByName(incoming))
-        staged = join_path(staging_root, f"batch-{batch_id}-{uuid.uuid4().hex[:8]}")
-        merged.write.mode("overwrite").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged.write.mode("overwrite").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table_dir))
-        _delete(spark, staged)
 
     _run(_stream(spark, source_dir, LANDING_FILES, max_files_per_trigger).writeStream
          .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
@@ -141,14 +139,9 @@ def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this job wrote in the same micro-batch."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
