@@ -63,3 +63,12 @@ def test_current_edges_keep_latest_logging(spark):
     out = {(r.source_bucket, r.transformation): r.times_logged
            for r in lineage.current_edges(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert out == {("s", "new"): 2, (None, "b"): 2}
+
+
+def test_random_graph_matches_breadth_first_search(spark):
+    import random
+    rng = random.Random(7)
+    nodes = [node(f"n{i}") for i in range(30)]
+    pairs = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(120)]
+    check(spark, pairs, nodes[0])
+    check(spark, pairs, nodes[1], upstream=False)

@@ -1,9 +1,10 @@
 """Lineage graph: current edges, upstream trace and downstream impact.
 
 The walk is a breadth-first search expressed as DataFrame joins: each hop
-semi-joins the graph to the current frontier and anti-joins the edges
-already reached, so every edge is emitted once, at its smallest depth, and
-cycles or self-loops end the walk.  The number of Spark jobs grows with the
+semi-joins the graph to the current frontier of nodes, and the next
+frontier is the far ends of those edges minus every node already visited,
+so every edge is emitted once, at its smallest depth, and cycles or
+self-loops end the walk.  The number of Spark jobs grows with the
 depth of the graph, never with its size; each hop's result is checkpointed
 to the shared checkpoint folder so plans stay short.
 """
@@ -40,23 +41,26 @@ def _walk(graph: DataFrame, bucket: str, obj: str, upstream: bool, max_depth: in
     cols = NODE_COLUMNS + ["transformation"]
     graph = graph.where(F.col("source_bucket").isNotNull() & F.col("source_object").isNotNull()) \
         .select(*cols).checkpoint()
+    # Each node enters the frontier at most once, so each edge is emitted once, at the depth at
+    # which its near node was first reached: its smallest depth.
     frontier = spark.createDataFrame([(bucket, obj)], "fb string, fo string")
-    reached = None
+    visited = frontier
+    steps = []
     depth = 1
     while max_depth is None or depth <= max_depth:
         step = graph.join(frontier, (F.col(near_b) == F.col("fb")) & (F.col(near_o) == F.col("fo")),
-                          "left_semi")
-        if reached is not None:
-            step = step.join(reached.select(*NODE_COLUMNS), on=NODE_COLUMNS, how="left_anti")
-        step = step.withColumn("depth", F.lit(depth)).checkpoint()
+                          "left_semi").withColumn("depth", F.lit(depth)).checkpoint()
         if step.isEmpty():
             break
-        reached = step if reached is None else reached.unionByName(step).checkpoint()
-        frontier = step.select(F.col(far_b).alias("fb"), F.col(far_o).alias("fo")).distinct()
+        steps.append(step)
+        frontier = (step.select(F.col(far_b).alias("fb"), F.col(far_o).alias("fo")).distinct()
+                    .join(visited, on=["fb", "fo"], how="left_anti").checkpoint())
+        visited = visited.unionByName(frontier).checkpoint()
         depth += 1
-    if reached is None:
-        reached = graph.limit(0).withColumn("depth", F.lit(0))
-    return reached.orderBy(F.desc("depth"), *[F.asc_nulls_last(c) for c in NODE_COLUMNS])
+    out = graph.limit(0).withColumn("depth", F.lit(0))
+    for step in steps:
+        out = out.unionByName(step)
+    return out.orderBy(F.desc("depth"), *[F.asc_nulls_last(c) for c in NODE_COLUMNS])
 
 
 def lineage_trace(current: DataFrame, target_bucket: str, target_object: str,
