@@ -1,5 +1,5 @@
 from collections import deque
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from tidewater.operators import lineage
 
@@ -8,7 +8,7 @@ SCHEMA = ("edge_id bigint, logged_at timestamp_ntz, source_bucket string, source
 
 
 def edges(spark, pairs):
-    rows = [(i, datetime(2024, 1, 1, 0, 0, i), sb, so, tb, to, f"t{i}")
+    rows = [(i, datetime(2024, 1, 1) + timedelta(seconds=i), sb, so, tb, to, f"t{i}")
             for i, ((sb, so), (tb, to)) in enumerate(pairs)]
     return spark.createDataFrame(rows, SCHEMA)
 
