@@ -34,10 +34,15 @@ SALES_BY_CATEGORY_COLUMNS = ["product_category", "month_year", "total_sales", "a
                              "transaction_count", "unique_transaction_count"]
 
 
+def _in_category_month(view: DataFrame) -> DataFrame:
+    """View rows with a category and a month (a month exists exactly when the sale has a date)."""
+    return view.where(F.col("category").isNotNull() & F.col("transaction_date").isNotNull()
+                      & F.col("month_year").isNotNull())
+
+
 def _category_month_totals(view: DataFrame, distinct_count) -> DataFrame:
     total = money_sum("amount")
-    return (view
-            .where(F.col("category").isNotNull() & F.col("month_year").isNotNull())
+    return (_in_category_month(view)
             .groupBy(F.col("category").alias("product_category"), "month_year")
             .agg(F.coalesce(total, F.lit(0.0)).alias("total_sales"),
                  F.try_divide(total, F.count("amount").cast("double")).alias("average_sale"),
@@ -65,8 +70,7 @@ def approx_sales_by_category(view: DataFrame, relative_sd: float = 0.015) -> Dat
     row count and to at least 1.
     """
     total = money_sum("amount")
-    return (view
-            .where(F.col("category").isNotNull() & F.col("month_year").isNotNull())
+    return (_in_category_month(view)
             .groupBy(F.col("category").alias("product_category"), "month_year")
             .agg(F.coalesce(total, F.lit(0.0)).alias("total_sales"),
                  F.try_divide(total, F.count("amount").cast("double")).alias("average_sale"),

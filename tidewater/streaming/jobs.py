@@ -66,7 +66,8 @@ def streaming_sales_by_category(spark: SparkSession, source_dir: str, products:
                                                       max_files_per_trigger))
         return (tx.join(dim, on="product_id", how="left")
                 .withColumn("month_year", year_month("transaction_date"))
-                .where(F.col("category").isNotNull() & F.col("month_year").isNotNull())
+                .where(F.col("category").isNotNull() & F.col("transaction_date").isNotNull()
+                       & F.col("month_year").isNotNull())
                 .select(F.col("category").alias("product_category"), "month_year", "transaction_id",
                         F.round(F.col("amount") * 100).cast("bigint").alias("cents")))
 
