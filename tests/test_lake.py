@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tidewater.plans import sql, stages
-from tidewater.schemas import CRM_CUSTOMERS, INVENTORY_PRODUCTS, POS_TRANSACTIONS
+from tidewater.schemas import CRM_CUSTOMERS
 from tidewater.session import new_work_dir
 from tidewater.sources.lake import Lake
 from tidewater.sources.tables import read_source

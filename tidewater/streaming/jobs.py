@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidewater.functions import year_month
 from tidewater.operators import process
 from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
-from tidewater.session import join_path
 from tidewater.sources import landing
 
 LANDING_BUCKETS = 64
