@@ -117,7 +117,9 @@ def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir:
                         F.col("v.content").alias("content")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest(bucket_of(landing.raw_file_landing(batch)))
+        zone, obj = landing.split_lake_path(F.col("path"))
+        incoming = latest(bucket_of(batch.select(zone.alias("zone"), obj.alias("object_name"),
+                                                 "modified_at", "content")))
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
