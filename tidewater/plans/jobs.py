@@ -11,9 +11,11 @@ return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import access, catalog, insights, lineage, policy, process, quality
 from tidewater.plans import sql, stages
+from tidewater.schemas import CRM_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 from tidewater.session import new_work_dir
 from tidewater.sources import landing, text_records
 from tidewater.sources.lake import METADATA_ZONE, RAW_ZONE, Lake
@@ -280,30 +282,37 @@ def file_fingerprint_manifest(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(target)
 
 
-def _scan(spark, tables_dir, prefix, suffix, scanner, label):
+def _checked_scan(spark, tables_dir, prefix, checker, columns, label):
+    """Parse landed CSV once, store accepted rows and quarantine together, return the rows."""
     lake = Lake(spark, new_work_dir(spark, "lake"))
-    files = landing.files_under(landing.current_files(_landed(spark, tables_dir)), prefix, suffix)
-    rows, rejected = scanner(files)
-    rejected.write.mode("overwrite").parquet(lake.path(RAW_ZONE, f"quarantine/{label}"))
-    return rows
+    files = landing.files_under(landing.current_files(_landed(spark, tables_dir)), prefix, ".csv")
+    target = lake.path(RAW_ZONE, f"parsed/{label}")
+    status = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    checker(files).withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(target)
+    stored = spark.read.parquet(target)
+    return stored.where(F.col("status") == "accepted").select("source_path", *columns)
 
 
 def transaction_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of landed till CSV batches; malformed records go to a quarantine table."""
-    return _scan(spark, tables_dir, "/lake/raw-ingestion-zone/sales/", ".csv",
-                 text_records.scan_transaction_csv, "sales")
+    """Typed rows of landed till CSV batches; malformed records are stored as quarantine."""
+    return _checked_scan(spark, tables_dir, "/lake/raw-ingestion-zone/sales/", text_records.checked_transaction_csv,
+                         TRANSACTION_CSV_COLUMNS, "sales")
 
 
 def crm_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text rows of landed CRM CSV exports; malformed records go to a quarantine table."""
-    return _scan(spark, tables_dir, "/lake/raw-ingestion-zone/crm/", ".csv",
-                 text_records.scan_crm_csv, "crm")
+    """Text rows of landed CRM CSV exports; malformed records are stored as quarantine."""
+    return _checked_scan(spark, tables_dir, "/lake/raw-ingestion-zone/crm/", text_records.checked_crm_csv,
+                         CRM_CSV_COLUMNS, "crm")
 
 
 def governance_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed JSON-lines metadata records; skipped lines are counted per file and stored."""
-    return _scan(spark, tables_dir, "/lake/govern-zone-metadata/", ".json",
-                 text_records.scan_metadata_json, "metadata_json_skipped")
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    files = landing.files_under(landing.current_files(_landed(spark, tables_dir)),
+                                "/lake/govern-zone-metadata/", ".json")
+    records, skipped = text_records.scan_metadata_json(files)
+    skipped.write.mode("overwrite").parquet(lake.path(METADATA_ZONE, "reports/metadata_json_skipped_lines"))
+    return records
 
 
 # -- zone stages --------------------------------------------------------------------------------
