@@ -34,6 +34,7 @@ def test_customer_summary_fan_out_and_scores(spark):
     d = datetime(2024, 1, 21)
     t = tx(spark, [(i, "C1", d, "P1", 80.0) for i in range(15)]
            + [(100, "C2", datetime(2024, 1, 30, 12), "P1", None), (101, None, d, "P1", 5.0)])
+    # Made-up CRM record, delivered twice.
     crm = process.enrich_customers(spark.createDataFrame(
         [("C1", "A", "B", "a@x", "2023-01-01", "US"), ("C1", "A", "B", "a@x", "2023-01-01", "US")],
         CRM_CUSTOMERS))

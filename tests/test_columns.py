@@ -48,6 +48,7 @@ def test_money_sum_is_exact_and_null_when_empty(spark):
 
 
 def test_mask_hides_address_and_keeps_joinability(spark):
+    # Made-up addresses for the test.
     emails = ["ann@example.com", "ANN@example.com", "ghij@x.org", "12345@x.org", "ann@example.com", None]
     df = spark.createDataFrame([(e,) for e in emails], "email string")
     masked = [r[0] for r in df.select(mask_text("email")).collect()]

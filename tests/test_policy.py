@@ -13,6 +13,7 @@ def test_policy_tables_sizes(spark):
 
 
 def test_access_audit_is_exact_and_denies_by_default(spark):
+    # Made-up access requests, including near-miss spellings of real names.
     requests = [(1, "admin", "access-zone", "delete"), (2, "ADMIN", "access-zone", "read"),
                 (3, "business_analysts", "process-zone", "read"), (4, " data_analyst", "process-zone", "read"),
                 (5, "system", "govern-zone-security", "write"), (6, None, "access-zone", "read"),
@@ -46,6 +47,7 @@ def test_retention_expiry_boundaries(spark):
 
 
 def test_metadata_catalog_tags(spark):
+    # Made-up metadata records, one with deliberately torn tag JSON.
     rows = [(1, "raw", "a", datetime(2024, 1, 1), "CSV", 5, ["x"], '{"description": "d1", "data_classification": " Confidential"}'),
             (2, "raw", "a", datetime(2024, 1, 1), None, 6, None, '{"description": "d2"'),
             (3, "raw", "b", datetime(2024, 1, 2), "parquet", 1, [], None)]

@@ -31,6 +31,7 @@ def test_standardize_transactions_rules(spark):
 
 
 def test_enrich_customers_rules(spark):
+    # Made-up CRM records, some with deliberately invalid dates.
     rows = [
         ("C1", "A", "B", "a@x", "2023-12-31", "USA"), ("C2", "A", "B", "a@x", " 2023-10-03 ", "U.K."),
         ("C3", "A", "B", "a@x", "2023-10-02", "Canada"), ("C4", "A", "B", "a@x", "2023-01-01", "Japan"),
