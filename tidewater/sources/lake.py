@@ -46,6 +46,8 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST",
                     "nullValue": "\u0000", "emptyValue": ""}
 
+CSV_RECORDS_PER_FILE = 100_000
+
 METADATA_LOG_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("source_bucket", T.StringType()),
@@ -112,7 +114,8 @@ class Lake:
         writer = observed.write.mode("overwrite")
         target = self.path(zone, object_name)
         if fmt == "csv":
-            writer.options(**CSV_WRITE_OPTIONS).csv(target)
+            # CSV is read back with multiLine, one task per file: bound the file size.
+            writer.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).csv(target)
         else:
             writer.parquet(target)
         rows = int(observation.get["rows"])
