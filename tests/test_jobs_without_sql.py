@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-
 from tidewater.plans import jobs
 from tidewater.sources.tables import read_source
 
