@@ -29,6 +29,7 @@ CASES = [
     (jobs.check_no_nulls, quality.CHECK_NO_NULLS_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    (jobs.unmapped_values, quality.UNMAPPED_VALUES_SQL),
     (jobs.quality_report, quality.QUALITY_REPORT_SQL),
     (jobs.quality_pass_rate, quality.QUALITY_PASS_RATE_SQL),
     (jobs.failed_checks, quality.FAILED_CHECKS_SQL),

@@ -64,6 +64,11 @@ TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "transaction_date", "pro
                        "amount", "payment_method", "source_file", "loaded_at"]
 
 
+def lookup_payment(raw: F.Column, payment_spellings=PAYMENT_SPELLINGS) -> F.Column:
+    """Payment label of a till spelling; NULL for any other value."""
+    return lookup(raw, payment_spellings)
+
+
 def standardize_transactions(tx: DataFrame, payment_spellings=PAYMENT_SPELLINGS,
                              amount_bands=AMOUNT_BANDS, amount_otherwise=AMOUNT_OTHERWISE) -> DataFrame:
     """Normalise payment spellings, add calendar parts (Monday = 0) and an amount band.

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators import process
 from tidewater.operators.process import (ENRICHED_CUSTOMERS_SQL, STANDARDIZED_PRODUCTS_SQL,
                                          STANDARDIZED_TRANSACTIONS_SQL)
 
@@ -172,6 +173,27 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], foreign_keys=FOREIGN_KEY
     return _union(parts)
 
 
+def unmapped_values(transactions_raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
+    """Delivered values that the cleaning rules cannot map, with their row counts.
+
+    ``payment_method``: non-null till spellings that normalise to NULL.
+    ``country``: non-null countries (after alias normalisation) without a
+    region.  The list tells the data team which mappings to extend.  Both
+    sides are aggregated by value, so a frequent spelling costs one partial
+    row per task.
+    """
+    payment = (transactions_raw.select(F.col("payment_method").alias("value"),
+                                       process.lookup_payment(F.col("payment_method")).alias("mapped"))
+               .where(F.col("value").isNotNull() & F.col("mapped").isNull())
+               .groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit("payment_method").alias("field"), "value", "rows"))
+    enriched = process.enrich_customers(customers_raw)
+    country = (enriched.where(F.col("country").isNotNull() & F.col("region").isNull())
+               .groupBy(F.col("country").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit("country").alias("field"), "value", "rows"))
+    return payment.unionByName(country).orderBy("field", F.desc("rows"), "value")
+
+
 QUALITY_REPORT_SQL = """
 SELECT run_id, dataset, run_at AS timestamp, c."check" AS check_type, c."column" AS "column",
        c.passed AS passed, c.details AS details
@@ -233,3 +255,15 @@ UNION ALL
 SELECT 'processed_transactions', 'product_id', 'processed_products', 'product_id', orphan_rows, orphan_keys,
        orphan_rows = 0, CAST(orphan_rows AS VARCHAR) || ' rows without a referenced record' FROM prod
 """
+
+UNMAPPED_VALUES_SQL = f"""
+WITH c AS ({ENRICHED_CUSTOMERS_SQL})
+SELECT 'payment_method' AS field, p.payment_method AS value, count(*) AS rows
+FROM pos_transactions p
+WHERE p.payment_method IS NOT NULL AND p.payment_method NOT IN ('credit_card', 'credit card', 'creditcard',
+  'debit_card', 'debit card', 'debitcard', 'digital_wallet', 'digital wallet', 'digitalwallet', 'cash')
+GROUP BY p.payment_method
+UNION ALL
+SELECT 'country', country, count(*) FROM c WHERE country IS NOT NULL AND region IS NULL GROUP BY country
+ORDER BY field, rows DESC, value
+"""

@@ -163,6 +163,12 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_foreign_keys(_processed_tables(spark, tables_dir))
 
 
+def unmapped_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment spellings and countries that the cleaning rules cannot map, with row counts."""
+    return quality.unmapped_values(read_source(spark, tables_dir, "pos_transactions"),
+                                   read_source(spark, tables_dir, "crm_customers"))
+
+
 def validate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the processed tables and append one run record each to a new quality log."""
     lake = Lake(spark, new_work_dir(spark, "lake"))
