@@ -54,6 +54,10 @@ def test_uniqueness_check_reads_only_checked_columns(spark, sf001):
 
 
 def test_landed_file_scans_push_path_filters(spark, sf001):
-    text = plan_text(jobs.transaction_csv_scan(spark, sf001))
+    from tidewater.sources import landing, text_records
+    from tidewater.sources.tables import read_source
+    files = landing.files_under(landing.current_files(read_source(spark, sf001, "landing_files")),
+                                "/lake/raw-ingestion-zone/sales/", ".csv")
+    text = plan_text(text_records.checked_transaction_csv(files))
     assert "StringStartsWith(path,/lake/raw-ingestion-zone/sales/)" in text
     assert len(re.findall(r"[+:]- Exchange", text)) == 1
