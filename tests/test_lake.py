@@ -114,3 +114,24 @@ def test_policy_document_is_stored(spark):
     target = stages.store_policy_document(lake)
     (line,) = [r.value for r in spark.read.text(target).collect()]
     assert _json.loads(line) == SECURITY_POLICY
+
+
+def test_reset_keeps_tables_it_did_not_register(spark, sf001):
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    sources = [read_source(spark, sf001, n) for n in ("pos_transactions", "crm_customers", "inventory_products")]
+    stages.ingest_raw_zone(lake, *sources)
+    stages.process_zone_build(lake)
+    stages.access_zone_build(lake)
+    sql.register_zone_tables(lake, reset=True)
+    spark.sql("CREATE TABLE process_zone.someone_elses USING parquet AS SELECT 1 AS x")
+    try:
+        sql.register_zone_tables(lake, reset=True)
+        assert spark.catalog.tableExists("process_zone.someone_elses")
+        spark.sql("DROP TABLE process_zone.sales_transactions")
+        spark.sql("CREATE TABLE process_zone.sales_transactions USING parquet AS SELECT 1 AS x")
+        with pytest.raises(ValueError):
+            sql.register_zone_tables(lake)
+    finally:
+        spark.sql("DROP TABLE IF EXISTS process_zone.someone_elses")
+        spark.sql("DROP TABLE IF EXISTS process_zone.sales_transactions")
+    sql.register_zone_tables(lake, reset=True)

@@ -38,29 +38,53 @@ def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+OWNER_PROPERTY = "tidewater.owner"
+OWNER_VALUE = "tidewater"
+
+
+def _owned(spark: SparkSession, name: str) -> bool:
+    """Whether a catalog table was registered by this library (it carries the owner property)."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return props.get(OWNER_PROPERTY) == OWNER_VALUE
+
+
+def _zone_table_names(spark: SparkSession, database: str) -> list[str]:
+    listing = zone_tables(spark, database).collect()
+    return [f"{database}.{r['tableName']}" for r in listing]
+
+
 def register_zone_tables(lake: Lake, reset: bool = False) -> DataFrame:
     """Register every stored zone dataset as a persistent table; returns (database, table_name, row_count).
 
     Databases are created when missing, with their own location inside the
-    lake (managed tables such as a CTAS result land there).  Registering
-    again replaces the ten entries.  With ``reset`` the three zone databases
-    are dropped first, so the catalog holds exactly this lake's tables.
+    lake (managed tables such as a CTAS result land there).  Every table this
+    library registers carries an owner property; registering again replaces
+    those entries, and a same-named table that someone else created makes the
+    registration fail instead of being replaced.  With ``reset`` every table
+    this library registered in the zone databases is dropped first, so the
+    zones list exactly this lake's tables; other tables are left alone.
     """
     spark = lake.spark
     for database, zone in ZONE_DATABASES.items():
-        if reset:
-            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
         location = lake.path(zone, "_catalog")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(location)}'")
+        if reset:
+            for name in _zone_table_names(spark, database):
+                if _owned(spark, name):
+                    spark.sql(f"DROP TABLE {name}")
     rows = []
     for database, table, zone, obj, fmt, schema in ZONE_TABLES:
         name = f"{database}.{table}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            if not _owned(spark, name):
+                raise ValueError(f"{name} exists and was not registered by this library")
+            spark.sql(f"DROP TABLE {name}")
         if fmt == "csv":
             spark.catalog.createTable(name, path=lake.path(zone, obj), source="csv", schema=schema,
                                       **CSV_READ_OPTIONS)
         else:
             spark.catalog.createTable(name, path=lake.path(zone, obj), source="parquet")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{OWNER_VALUE}')")
         rows.append((database, table, spark.table(name).count()))
     return spark.createDataFrame(rows, "database string, table_name string, row_count bigint")
 
@@ -125,7 +149,8 @@ LIMIT 20
 """
 
 MONTHLY_SUMMARY_CTAS = """
-CREATE TABLE process_zone.monthly_summary USING parquet AS
+CREATE TABLE process_zone.monthly_summary USING parquet
+TBLPROPERTIES ('tidewater.owner' = 'tidewater') AS
 SELECT year, month,
        count(*) AS transaction_count,
        CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount
