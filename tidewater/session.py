@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -46,7 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
     mode, where the driver's disk is the only disk, a fresh temporary folder
     is made and registered when none is set.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        # A Spark Connect session has no SparkContext; the server's setting is authoritative.
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if configured:
+            return configured
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     current = sc.getCheckpointDir()
     if current:
         return current
