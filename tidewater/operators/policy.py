@@ -104,7 +104,7 @@ def policy_role_members(spark: SparkSession, policy=SECURITY_POLICY) -> DataFram
 def permissions(grants: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct (principal, zone, action) allowed: a role's own name or any of its members."""
     by_role = grants.select(F.col("role").alias("principal"), "zone", "action")
-    by_member = grants.join(members, on="role", how="inner").select(
+    by_member = grants.join(F.broadcast(members), on="role", how="inner").select(
         F.col("member").alias("principal"), "zone", "action")
     return by_role.unionByName(by_member).distinct()
 
