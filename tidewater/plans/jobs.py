@@ -398,6 +398,13 @@ def _sql_lake(spark, tables_dir):
     return lake, registered
 
 
+def _process_sql_lake(spark, tables_dir):
+    """A lake built through the process zone, with its raw and process tables registered."""
+    lake, _ = _processed_lake(spark, tables_dir)
+    sql.register_zone_tables(lake, reset=True, databases=["raw_ingestion_zone", "process_zone"])
+    return lake
+
+
 def register_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a lake and register its ten datasets as zone tables."""
     return _sql_lake(spark, tables_dir)[1]
@@ -413,43 +420,43 @@ def sql_over_zones(spark: SparkSession, tables_dir: str,
 
 def sql_sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per payment method, largest total first."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return spark.sql(sql.SALES_BY_PAYMENT_SQL)
 
 
 def sql_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions per payment method, most frequent first."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return spark.sql(sql.PAYMENT_COUNTS_SQL)
 
 
 def sql_region_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, revenue and mean spend per region and tenure segment."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return spark.sql(sql.REGION_SEGMENT_SQL)
 
 
 def sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten rows of the processed transactions table."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return spark.sql(sql.PREVIEW_SQL)
 
 
 def sql_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty transactions with their product's name and category."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return spark.sql(sql.PRODUCT_JOIN_SQL)
 
 
 def sql_monthly_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the stored monthly summary table and return its rows."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return sql.create_monthly_summary(spark)
 
 
 def sql_drop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create, then drop the monthly summary table; returns the remaining process-zone tables."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     sql.create_monthly_summary(spark)
     return sql.drop_monthly_summary(spark)
 
@@ -462,5 +469,5 @@ def sql_catalog_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sql_describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns and types of the processed transactions table."""
-    _sql_lake(spark, tables_dir)
+    _process_sql_lake(spark, tables_dir)
     return sql.describe_processed_transactions(spark)

@@ -53,7 +53,7 @@ def _zone_table_names(spark: SparkSession, database: str) -> list[str]:
     return [f"{database}.{r['tableName']}" for r in listing]
 
 
-def register_zone_tables(lake: Lake, reset: bool = False) -> DataFrame:
+def register_zone_tables(lake: Lake, reset: bool = False, databases=None) -> DataFrame:
     """Register every stored zone dataset as a persistent table; returns (database, table_name, row_count).
 
     Databases are created when missing, with their own location inside the
@@ -63,17 +63,22 @@ def register_zone_tables(lake: Lake, reset: bool = False) -> DataFrame:
     registration fail instead of being replaced.  With ``reset`` every table
     this library registered in the zone databases is dropped first, so the
     zones list exactly this lake's tables; other tables are left alone.
+    ``databases`` limits the registration to some zone databases (for a lake
+    whose later zones are not built yet).
     """
     spark = lake.spark
+    wanted = set(databases or ZONE_DATABASES)
     for database, zone in ZONE_DATABASES.items():
         location = lake.path(zone, "_catalog")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(location)}'")
-        if reset:
+        if reset and database in wanted:
             for name in _zone_table_names(spark, database):
                 if _owned(spark, name):
                     spark.sql(f"DROP TABLE {name}")
     rows = []
     for database, table, zone, obj, fmt, schema in ZONE_TABLES:
+        if database not in wanted:
+            continue
         name = f"{database}.{table}"
         if spark.catalog.tableExists(name):
             if not _owned(spark, name):
