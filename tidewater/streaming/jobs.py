@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,8 @@ from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
 from tidewater.sources import landing
 
 LANDING_BUCKETS = 64
+LANDING_TABLE_SCHEMA = ("zone string, object_name string, modified_at timestamp_ntz, content binary, "
+                        "bucket int")
 
 
 def _run(writer) -> None:
@@ -106,6 +107,11 @@ def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir:
     table.  Returns the stored rows.
     """
     staging = table_dir.rstrip("/") + "_staging"
+    # Create the (empty) table once, so every batch and the final read can use it as is.
+    spark.createDataFrame([], LANDING_TABLE_SCHEMA).write.mode("ignore").partitionBy("bucket").parquet(table_dir)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(LANDING_TABLE_SCHEMA).parquet(table_dir)
 
     def bucket_of(df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64("zone", "object_name"), F.lit(buckets)).cast("int"))
@@ -123,27 +129,13 @@ def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir:
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        merged = incoming
-        if _exists(spark, table_dir):
-            existing = (spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-                        .select("bucket", "zone", "object_name", "modified_at", "content"))
-            merged = latest(existing.unionByName(incoming))
+        existing = (stored().where(F.col("bucket").isin(touched))
+                    .select("bucket", "zone", "object_name", "modified_at", "content"))
+        merged = latest(existing.unionByName(incoming))
         merged.write.mode("overwrite").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table_dir))
 
     _run(_stream(spark, source_dir, LANDING_FILES, max_files_per_trigger).writeStream
          .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
-    if not _exists(spark, table_dir):
-        return spark.createDataFrame([], "zone string, object_name string, modified_at timestamp_ntz, "
-                                         "content binary")
-    return spark.read.parquet(table_dir).select("zone", "object_name", "modified_at", "content")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return stored().select("zone", "object_name", "modified_at", "content")
