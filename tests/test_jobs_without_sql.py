@@ -85,3 +85,22 @@ def test_published_masked_summary_equals_masked_summary(spark, sf001):
     expected = jobs.customer_summary(spark, sf001).withColumn("email", mask_text("email"))
     got = jobs.publish_masked_customer_summary(spark, sf001)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_current_transactions_keep_one_latest_row_per_id(spark, sf01):
+    current = jobs.current_transactions(spark, sf01)
+    rows = current.collect()
+    assert len(rows) == len({r.transaction_id for r in rows})
+    assert sum(r.deliveries for r in rows) == read_source(spark, sf01, "pos_transactions").count()
+    latest = {}
+    for r in jobs.standardize_transactions(spark, sf01).collect():
+        if r.transaction_id not in latest or r.loaded_at > latest[r.transaction_id]:
+            latest[r.transaction_id] = r.loaded_at
+    assert all(r.loaded_at == latest[r.transaction_id] for r in rows)
+
+
+def test_late_arrivals_cover_every_dated_row(spark, sf01):
+    report = jobs.late_arrivals(spark, sf01).collect()
+    dated = jobs.standardize_transactions(spark, sf01).where("transaction_date IS NOT NULL").count()
+    assert sum(r.transaction_count for r in report) == dated
+    assert all(0 <= r.late_count <= r.transaction_count for r in report)
