@@ -4,8 +4,9 @@ A text's word shingles are hashed once and dealt to bins; the least hash of
 each bin is its signature, and empty bins borrow from bins chosen by a fixed
 random order (optimal densification).  Documents that agree on a band of bins
 share a bucket, where each is paired only with the bucket's centre.  Pairs are
-confirmed on the full shingle sets.  Further rounds choose other centres while
-that still joins components.
+confirmed on the full shingle sets.  Large groups of copies that drift apart are
+searched further: in buckets of two bands at once, which hold closer documents
+only, rounds with other centres go on while they find links.
 """
 
 from __future__ import annotations
@@ -23,15 +24,18 @@ from tidewater.llm.tables import small, stored
 #: Bands and bins per band: two texts of similarity 0.8 share no bucket once in 300,000 times.
 BANDS, BINS = 32, 5
 #: Pairs of sets over SKETCHED shingles whose signatures agree on less than SKETCH_MARGIN below the threshold, over five deviations, are passed over.
-SKETCHED, SKETCH_MARGIN = 100, 0.2
-#: Rounds of new centres at most.
-ROUNDS = 12
+SKETCHED, SKETCH_MARGIN = 100, 0.16
+#: Pairs of bands that make the narrower buckets, and rounds of new centres at most.
+BAND_PAIRS, ROUNDS = 64, 15
+#: Rounds without a new link before the search ends.
+IDLE_ROUNDS = 3
 
 SIGNED = "n_shingles long, key binary, bands array<long>, sketch binary"
 
 _K = BANDS * BINS
 _RANDOM = np.random.default_rng(7)
 _BORROW = np.argsort(_RANDOM.random((_K, _K)), axis=1)
+_PAIRS = _RANDOM.permutation([(i, j) for i in range(BANDS) for j in range(i)])[:BAND_PAIRS].tolist()
 _BAND_SALT = _RANDOM.integers(1, 1 << 62, BANDS, dtype=np.uint64)
 
 
@@ -137,6 +141,17 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
 
 
+def joined_roots(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Roots after more links; those known so far are carried over to the roots they now belong to."""
+    if roots is None:
+        return components(links)
+    for side in ("a", "b"):
+        links = links.join(roots.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    new = components(links)
+    to = new.select(F.col("node").alias("root"), F.col("root").alias("new"))
+    return stored(roots.join(to, "root", "left").select("node", F.coalesce("new", "root").alias("root")).unionByName(new), "component-roots")
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -160,18 +175,24 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sets = F.arrow_udf(lambda column: pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary()), "binary")
     wanted = texts.join(small(found), "doc_id", "left_semi").select("doc_id", sets(F.col("text")).alias("shingles"))
     wanted = stored(wanted, "shingle-sets").dropDuplicates(["doc_id"])
-    links, tried, roots = None, None, None
+    narrow = F.array(*[F.xxhash64(F.get("bands", i), F.get("bands", j)) for i, j in _PAIRS])
+    close = firsts.join(small(found), "doc_id", "left_semi").select("doc_id", F.explode(narrow).alias("bucket"))
+    tried, roots, idle = None, None, 0
     for turn in range(ROUNDS):
+        if turn == 1:
+            members = stored(close.join(close.groupBy("bucket").count().where("count > 2").select("bucket"), "bucket"), "bucket-members")
         rooted = members.withColumn("root", F.col("doc_id"))
         if roots is not None:
             rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        centres = rooted.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))).alias("c"))
+        # The wide buckets share their centres, which keeps the pairs few; in the narrow ones every bucket has its own.
+        order = F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.xxhash64("doc_id")
+        centres = rooted.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))).alias("c"))
         pairs = rooted.join(centres.select("bucket", "c.centre", "c.centre_root"), "bucket").where("root <> centre_root") \
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "star-pairs")
-        if pairs.isEmpty():
+        if turn and pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
         side = lambda table, name, *columns: table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
@@ -183,10 +204,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         both = likely.join(side(wanted, "a", "shingles"), "a").join(side(wanted, "b", "shingles"), "b") \
             .withColumn("common", _common(F.col("shingles_a"), F.col("shingles_b")))
         new = stored(both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        roots = components(links)
+        if not new.isEmpty():
+            roots, idle = joined_roots(roots, new), 0
+        elif turn:
+            idle += 1
+            if idle == IDLE_ROUNDS:
+                break
     named = classes.select("key", F.col("doc_id").alias("first"), "copies")
     if roots is None:
         named = named.where("copies > 1").withColumn("component", F.col("first"))
