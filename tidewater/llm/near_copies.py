@@ -5,8 +5,8 @@ each bin is its signature, and empty bins borrow from bins chosen by a fixed
 random order (optimal densification).  Documents that agree on a band of bins
 share a bucket, where each is paired only with the bucket's centre.  Pairs are
 confirmed on the full shingle sets.  Large groups of copies that drift apart are
-searched further: in buckets of two bands at once, which hold closer documents
-only, rounds with other centres go on while they find links.
+searched further in buckets of two bands at once, which hold closer documents
+only and have several centres each.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from tidewater.llm.tables import small, stored
 BANDS, BINS = 32, 5
 #: Pairs of sets over SKETCHED shingles whose signatures agree on less than SKETCH_MARGIN below the threshold, over five deviations, are passed over.
 SKETCHED, SKETCH_MARGIN = 100, 0.16
-#: Pairs of bands that make the narrower buckets, and rounds of new centres at most.
-BAND_PAIRS, ROUNDS = 64, 15
-#: Rounds without a new link before the search ends.
-IDLE_ROUNDS = 3
+#: Pairs of bands that make the narrow buckets.
+BAND_PAIRS = 64
+#: Centres of a bucket in each round; the first round uses the wide buckets, the others the narrow ones.
+CENTRES = (1, 4, 4)
 
 SIGNED = "n_shingles long, key binary, bands array<long>, sketch binary"
 
@@ -177,17 +177,19 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     wanted = stored(wanted, "shingle-sets").dropDuplicates(["doc_id"])
     narrow = F.array(*[F.xxhash64(F.get("bands", i), F.get("bands", j)) for i, j in _PAIRS])
     close = firsts.join(small(found), "doc_id", "left_semi").select("doc_id", F.explode(narrow).alias("bucket"))
-    tried, roots, idle = None, None, 0
-    for turn in range(ROUNDS):
+    tried, roots = None, None
+    for turn, count in enumerate(CENTRES):
         if turn == 1:
             members = stored(close.join(close.groupBy("bucket").count().where("count > 2").select("bucket"), "bucket"), "bucket-members")
         rooted = members.withColumn("root", F.col("doc_id"))
         if roots is not None:
             rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         # The wide buckets share their centres, which keeps the pairs few; in the narrow ones every bucket has its own.
-        order = F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.xxhash64("doc_id")
-        centres = rooted.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))).alias("c"))
-        pairs = rooted.join(centres.select("bucket", "c.centre", "c.centre_root"), "bucket").where("root <> centre_root") \
+        order = lambda i: F.xxhash64("doc_id", "bucket", F.lit(turn), F.lit(i)) if turn else F.xxhash64("doc_id")
+        centres = rooted.groupBy("bucket").agg(*[F.min(F.struct(order(i).alias("order"), "doc_id", "root")).alias(f"c{i}") for i in range(count)])
+        centres = centres.select("bucket", F.array(*[f"c{i}" for i in range(count)]).alias("centres"))
+        others = F.array_distinct(F.transform(F.filter("centres", lambda c: c.root != F.col("root")), lambda c: c.doc_id))
+        pairs = rooted.join(centres, "bucket").select("doc_id", F.explode(others).alias("centre")) \
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -205,11 +207,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             .withColumn("common", _common(F.col("shingles_a"), F.col("shingles_b")))
         new = stored(both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"), "links")
         if not new.isEmpty():
-            roots, idle = joined_roots(roots, new), 0
-        elif turn:
-            idle += 1
-            if idle == IDLE_ROUNDS:
-                break
+            roots = joined_roots(roots, new)
     named = classes.select("key", F.col("doc_id").alias("first"), "copies")
     if roots is None:
         named = named.where("copies > 1").withColumn("component", F.col("first"))
