@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 #: Splits a text into the words that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct runs held by a Python worker; the table is emptied beyond it.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 700_000
 #: Words of more bytes are cut where no token can reach across, and contract every copy of a pair in one step.
 LONG_WORD = 64
 #: Texts encoded at once.
-TEXTS = 2000
+TEXTS = 1000
 
 ENCODED = "n_tokens long, ids binary, decoded binary"
 
@@ -92,7 +92,7 @@ class BytePairs:
         self.runs: dict[str, bytes] = {}
         pairs = [((left << 32) | right, rank) for token, rank in self.ranks.items() for i in range(1, len(token))
                  if (left := self.ranks.get(token[:i])) is not None and (right := self.ranks.get(token[i:])) is not None]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", pair=pa.array([p for p, _ in pairs], pa.int64()), merged=pa.array([r for _, r in pairs], pa.int32()))
         self._table("vocabulary", token=pa.array(self.ranks.values(), pa.int32()), bytes=pa.array([t.decode("latin-1") for t in self.ranks]))
         self.db.execute("SET VARIABLE vocabulary = (SELECT list(bytes ORDER BY token) FROM vocabulary)")
