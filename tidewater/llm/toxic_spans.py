@@ -20,7 +20,7 @@ from tidewater.llm import words as W
 from tidewater.llm.tables import fold, labelled_sample
 
 #: Labelled documents at most, words per chain, and the table size of hashed word starts.
-SAMPLE_ROWS, CHAIN, STARTS = 4000, 64, 1 << 22
+SAMPLE_ROWS, CHAIN, STARTS = 3000, 64, 1 << 22
 #: A word is known by its first bytes of these lengths, and as a whole.
 LENGTHS = (4, 5, 6, 7, 8)
 #: Toxic starts are taken while they explain this many more toxic documents, each use elsewhere counting against
