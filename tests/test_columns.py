@@ -2,7 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tidewater.functions import band_above, band_below, floored_days, lookup, mask_text, money_sum, title_case
+from tidewater.functions import band_above, band_below, floored_days, is_json_object, lookup, mask_text, money_sum, title_case
 
 
 def test_band_edges_and_missing_values(spark):
@@ -79,3 +79,14 @@ def test_day_and_month_arithmetic_ignore_session_time_zone(spark):
     assert results[0] == results[1] == results[2]
     assert [tuple(r) for r in results[0]] == [(1, "2024-03", "2024-03"), (0, "2024-03", "2024-03"),
                                               (2, "2024-10", "2024-11")]
+
+
+def test_small_amounts_are_summed_before_rounding(spark):
+    assert spark.createDataFrame([(0.004,)] * 3, "x double").repartition(3).agg(money_sum("x")).first()[0] == 0.012
+
+
+def test_only_one_complete_object_is_json(spark):
+    # Made-up lines: whole, torn, doubled and trailed by other text.
+    lines = {'{"a":1}': True, ' {"a":[1,{}]}\t': True, "{}": True, '{"a":1}}': False, '{"a":1}] }': False, '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, "": False, "1": False}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", is_json_object("line").alias("ok")).collect()
+    assert {row.line: row.ok for row in rows} == lines

@@ -120,22 +120,30 @@ def title_case(c: Column | str) -> Column:
     return F.when(c.isNotNull(), F.array_join(capitalised, ""))
 
 
-def money_sum(c: Column | str, scale: int = 2) -> Column:
-    """Exact sum of a money column held as double, with ``scale`` decimal places.
+def exact_amount(c: Column | str) -> Column:
+    """A money amount held as double, as a decimal with ten places; sums of it are exact."""
+    return _col(c).cast("decimal(28,10)")
 
-    Each value is rounded to whole units of 10^-scale and summed as a 64-bit
-    integer, so the result does not depend on partitioning or row order and
-    the aggregation stays in fast primitive arithmetic.  NULL when every value
-    is missing.
-    """
-    factor = 10 ** scale
-    units = F.round(_col(c) * F.lit(factor)).cast("bigint")
-    return F.sum(units) / F.lit(float(factor))
+
+def money_sum(c: Column | str) -> Column:
+    """Exact sum of a money column held as double, in any order of rows; NULL when every value is missing."""
+    return F.sum(exact_amount(c)).cast("double")
 
 
-def money_avg(c: Column | str, scale: int = 2) -> Column:
+def money_avg(c: Column | str) -> Column:
     """Mean of the non-null values, derived from the exact ``money_sum``."""
-    return F.try_divide(money_sum(c, scale), F.count(_col(c)).cast("double"))
+    return F.try_divide(money_sum(c), F.count(_col(c)).cast("double"))
+
+
+def is_json_object(c: Column | str) -> Column:
+    """Whether a text is exactly one complete JSON object, white space around it aside.
+
+    The text is read as the first of two array items: anything left open or
+    left over breaks the array or changes its length.
+    """
+    c = _col(c)
+    items = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]")))
+    return F.coalesce(F.json_object_keys(c).isNotNull() & (items == 2), F.lit(False))
 
 
 HEX_DIGITS = "0123456789abcdef"

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import band_above, band_at_most, floored_days, money_sum, year_month
+from tidewater.functions import band_above, band_at_most, exact_amount, floored_days, money_sum, year_month
 from tidewater.operators.process import (ENRICHED_CUSTOMERS_SQL, STANDARDIZED_PRODUCTS_SQL,
                                          STANDARDIZED_TRANSACTIONS_SQL,
                                          TRANSACTION_PRODUCT_VIEW_SQL)
@@ -138,20 +138,20 @@ def product_performance(transactions: DataFrame, products: DataFrame) -> DataFra
     sales = (transactions.where(F.col("product_id").isNotNull())
              .groupBy("product_id")
              .agg(F.count(F.lit(1)).alias("_rows"),
-                  F.sum(F.round(F.col("amount") * 100).cast("bigint")).alias("_cents"),
+                  F.sum(exact_amount("amount")).cast("decimal(28,10)").alias("_amount"),
                   F.count("amount").alias("_amounts")))
     records = products.select("product_id", "product_name", "category", "price_tier",
                               "availability").withColumn(
         "_copies", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
     joined = sales.join(records, on="product_id", how="left")
-    copies = F.coalesce(F.col("_copies"), F.lit(1)).cast("bigint")
+    copies = F.coalesce(F.col("_copies"), F.lit(1)).cast("decimal(9,0)")
     out = joined.select(
         "product_id",
-        (F.col("_rows") * copies).alias("sales_count"),
-        F.coalesce(F.col("_cents") * copies / F.lit(100.0), F.lit(0.0)).alias("total_revenue"),
-        F.try_divide(F.col("_cents") / F.lit(100.0), F.col("_amounts").cast("double")).alias("average_price"),
+        (F.col("_rows") * copies).cast("bigint").alias("sales_count"),
+        F.coalesce((F.col("_amount") * copies).cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.try_divide(F.col("_amount").cast("double"), F.col("_amounts").cast("double")).alias("average_price"),
         "product_name", "category", "price_tier", "availability",
-        F.coalesce(F.col("_cents") * copies, F.lit(0)).alias("_revenue_cents"))
+        F.coalesce(F.col("_amount") * copies, F.lit(0)).alias("_revenue"))
     # The per-product table is read three times (rows, ranks, category totals); it is one row
     # per product, so it is checkpointed once to the shared folder instead of re-aggregating sales.
     shared_dir(out.sparkSession)
@@ -176,8 +176,8 @@ def with_category_rank_and_share(out: DataFrame) -> DataFrame:
         "category", "sales_count",
         (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + (F.col("_n") + 1) / 2.0)
         .cast("double").alias("sales_rank_in_category"))
-    totals = ranked.groupBy("category").agg(F.sum("_revenue_cents").alias("_category_cents"))
-    share = F.try_divide(F.col("_revenue_cents").cast("double"), F.col("_category_cents").cast("double")) * 100
+    totals = ranked.groupBy("category").agg(F.sum("_revenue").alias("_category_revenue"))
+    share = F.try_divide(F.col("_revenue").cast("double"), F.col("_category_revenue").cast("double")) * 100
     return (out.join(ranks, on=["category", "sales_count"], how="left")
             .join(totals, on="category", how="left")
             .select("product_id", "sales_count", "total_revenue", "average_price", "product_name",
@@ -214,8 +214,8 @@ _VIEW_SQL = TRANSACTION_PRODUCT_VIEW_SQL
 SALES_BY_CATEGORY_SQL = f"""
 WITH v AS ({_VIEW_SQL})
 SELECT category AS product_category, month_year,
-       coalesce(CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS total_sales,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS average_sale,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE), 0.0) AS total_sales,
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS average_sale,
        count(amount) AS transaction_count,
        count(DISTINCT transaction_id) AS unique_transaction_count
 FROM v WHERE category IS NOT NULL AND month_year IS NOT NULL
@@ -227,8 +227,8 @@ CUSTOMER_SUMMARY_SQL = f"""
 WITH t AS ({_TX_SQL}), c AS ({_CUST_SQL}),
 spend AS (
   SELECT customer_id, count(*) AS transaction_count,
-         coalesce(CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE), 0.0) AS total_spend,
-         CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS average_spend,
+         coalesce(CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE), 0.0) AS total_spend,
+         CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS average_spend,
          min(amount) AS min_spend, max(amount) AS max_spend,
          min(transaction_date) AS first_purchase_date, max(transaction_date) AS last_purchase_date
   FROM t WHERE customer_id IS NOT NULL GROUP BY customer_id
@@ -259,8 +259,8 @@ PRODUCT_PERFORMANCE_SQL = f"""
 WITH v AS ({_VIEW_SQL}), p AS ({_PROD_SQL}),
 sales AS (
   SELECT product_id, count(*) AS sales_count,
-         coalesce(sum(CAST(amount AS DECIMAL(18, 2))), 0) AS revenue,
-         CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS average_price
+         coalesce(sum(CAST(amount AS DECIMAL(28, 10))), 0) AS revenue,
+         CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS average_price
   FROM v WHERE product_id IS NOT NULL GROUP BY product_id
 ), joined AS (
   SELECT s.product_id, s.sales_count, s.revenue, s.average_price,
@@ -286,7 +286,7 @@ WITH t AS (
   FROM ({_TX_SQL}) WHERE transaction_date IS NOT NULL
 )
 SELECT month_year, count(*) AS transaction_count, count(*) FILTER (WHERE delay >= 1) AS late_count,
-       coalesce(CAST(sum(CAST(amount AS DECIMAL(18, 2))) FILTER (WHERE delay >= 1) AS DOUBLE), 0.0) AS late_amount,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(28, 10))) FILTER (WHERE delay >= 1) AS DOUBLE), 0.0) AS late_amount,
        max(delay) AS max_days_late,
        count(*) FILTER (WHERE delay >= 1) * 100.0 / count(*) AS percent_late
 FROM t GROUP BY month_year ORDER BY month_year

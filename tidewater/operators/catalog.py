@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import ntz_literal
+from tidewater.functions import is_json_object, ntz_literal
 
 UNKNOWN = "unknown"
 RETENTION_AS_OF = datetime(2027, 1, 1)
@@ -15,9 +15,8 @@ RETENTION_AS_OF = datetime(2027, 1, 1)
 
 def _tag(tags_json: F.Column, key: str) -> F.Column:
     """A text key of a JSON object; NULL when the text is not one complete object."""
-    is_object = F.json_object_keys(tags_json).isNotNull() & F.rtrim(tags_json).endswith("}")
     parsed = F.from_json(tags_json, "map<string,string>")
-    return F.when(is_object, F.try_element_at(parsed, F.lit(key)))
+    return F.when(is_json_object(tags_json), F.try_element_at(parsed, F.lit(key)))
 
 
 def metadata_catalog(records: DataFrame) -> DataFrame:

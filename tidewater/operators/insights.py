@@ -7,11 +7,14 @@ rows and top-k cuts are planned as ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import money_sum
 from tidewater.operators.access import CUSTOMER_SUMMARY_SQL, PRODUCT_PERFORMANCE_SQL
+from tidewater.session import shared_dir
 
 BLANK_CATEGORY_LABEL = "(blank)"
 
@@ -23,13 +26,16 @@ def _share(part: str, whole_window: Window) -> F.Column:
 def category_trends(sales: DataFrame) -> DataFrame:
     """One row per month, one column per product category with that month's total sales.
 
-    Gaps are zero.  The empty category is labelled ``(blank)`` so that every
-    column has a usable name.  Pivot values are the distinct categories of the
-    already-aggregated input, which is small.
+    Gaps are zero.  The empty category is labelled ``(blank)``, numbered if a
+    category of that name exists, so that every column has a usable name.  The
+    sales, one row per month and category, are checkpointed: the pivot reads
+    them twice.
     """
-    label = F.when(F.col("product_category") == "", F.lit(BLANK_CATEGORY_LABEL)).otherwise(
-        F.col("product_category"))
-    base = sales.select("month_year", label.alias("product_category"), "total_sales")
+    shared_dir(sales.sparkSession)
+    base = sales.select("month_year", "product_category", "total_sales").checkpoint()
+    taken = {row[0] for row in base.select(F.lower("product_category")).where(F.lower("product_category").startswith("(blank")).distinct().collect()}
+    label = next(name for name in chain([BLANK_CATEGORY_LABEL], (f"(blank {i})" for i in count(2))) if name not in taken)
+    base = base.replace("", label, "product_category")
     wide = base.groupBy("month_year").pivot("product_category").agg(F.sum("total_sales"))
     value_columns = [c for c in wide.columns if c != "month_year"]
     return wide.na.fill(0.0, subset=value_columns).orderBy("month_year")
@@ -125,7 +131,7 @@ SEGMENT_ANALYSIS_SQL = f"""
 WITH s AS ({CUSTOMER_SUMMARY_SQL}),
 g AS (
   SELECT customer_segment, count(*) AS customer_count,
-         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_spend,
+         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 10))) AS DOUBLE), 0.0) AS total_spend,
          avg(average_spend) AS average_spend, CAST(sum(transaction_count) AS BIGINT) AS transaction_count
   FROM s WHERE customer_segment IS NOT NULL GROUP BY customer_segment
 )
@@ -138,10 +144,10 @@ FROM g
 SEGMENT_LIFETIME_VALUE_SQL = f"""
 WITH s AS ({CUSTOMER_SUMMARY_SQL})
 SELECT customer_segment, count(*) AS customer_count,
-       coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_revenue,
+       coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 10))) AS DOUBLE), 0.0) AS total_revenue,
        avg(total_spend) AS avg_customer_value, avg(transaction_count) AS avg_transactions,
        CASE WHEN count(*) * avg(transaction_count) <> 0 THEN
-         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0)
+         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 10))) AS DOUBLE), 0.0)
          / (count(*) * avg(transaction_count)) END AS avg_transaction_value
 FROM s WHERE customer_segment IS NOT NULL GROUP BY customer_segment
 """
@@ -150,7 +156,7 @@ CATEGORY_EFFICIENCY_SQL = f"""
 WITH p AS ({PRODUCT_PERFORMANCE_SQL}),
 g AS (
   SELECT category, CAST(sum(sales_count) AS BIGINT) AS total_sales,
-         coalesce(CAST(sum(CAST(total_revenue AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_revenue,
+         coalesce(CAST(sum(CAST(total_revenue AS DECIMAL(28, 10))) AS DOUBLE), 0.0) AS total_revenue,
          count(*) AS product_count
   FROM p WHERE category IS NOT NULL GROUP BY category
 )
@@ -163,7 +169,7 @@ RFM_SEGMENT_ANALYSIS_SQL = f"""
 WITH s AS ({CUSTOMER_SUMMARY_SQL}),
 g AS (
   SELECT rfm_segment, count(*) AS customer_count,
-         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE), 0.0) AS total_revenue,
+         coalesce(CAST(sum(CAST(total_spend AS DECIMAL(28, 10))) AS DOUBLE), 0.0) AS total_revenue,
          CAST(sum(transaction_count) AS BIGINT) AS transaction_count
   FROM s GROUP BY rfm_segment
 )

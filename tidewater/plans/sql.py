@@ -3,7 +3,7 @@
 Each zone is a database (``raw_ingestion_zone``, ``process_zone``,
 ``access_zone``) and each stored dataset a persistent table over its files,
 so any Spark SQL client can query the lake by zone and name.  The report
-queries are plain Spark SQL; money is summed as DECIMAL(18,2) so totals are
+queries are plain Spark SQL; money is summed as DECIMAL(28,10) so totals are
 exact and independent of partitioning.
 """
 
@@ -102,8 +102,8 @@ def sql_over_zones(spark: SparkSession, query: str) -> DataFrame:
 SALES_BY_PAYMENT_SQL = """
 SELECT payment_method,
        count(*) AS transaction_count,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_sales,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS average_sale
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) AS total_sales,
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS average_sale
 FROM process_zone.sales_transactions
 GROUP BY payment_method
 ORDER BY total_sales DESC NULLS LAST, payment_method ASC NULLS LAST
@@ -112,8 +112,8 @@ ORDER BY total_sales DESC NULLS LAST, payment_method ASC NULLS LAST
 PAYMENT_COUNTS_SQL = """
 SELECT payment_method,
        count(*) AS transaction_count,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS avg_amount
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) AS total_amount,
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS avg_amount
 FROM process_zone.sales_transactions
 GROUP BY payment_method
 ORDER BY transaction_count DESC, payment_method ASC NULLS LAST
@@ -123,7 +123,7 @@ ORDER BY transaction_count DESC, payment_method ASC NULLS LAST
 # of all sales is combined map-side instead of fanning out through the join.
 REGION_SEGMENT_SQL = """
 WITH spend AS (
-  SELECT customer_id, count(*) AS n, sum(CAST(amount AS DECIMAL(18, 2))) AS total
+  SELECT customer_id, count(*) AS n, sum(CAST(amount AS DECIMAL(28, 10))) AS total
   FROM process_zone.sales_transactions
   WHERE customer_id IS NOT NULL
   GROUP BY customer_id
@@ -137,8 +137,8 @@ WITH spend AS (
 )
 SELECT region, customer_segment,
        count(*) AS customer_count,
-       CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE) AS total_revenue,
-       CAST(sum(CAST(total_spend AS DECIMAL(28, 2))) AS DOUBLE) / count(total_spend) AS avg_customer_spend
+       CAST(sum(CAST(total_spend AS DECIMAL(28, 10))) AS DOUBLE) AS total_revenue,
+       CAST(sum(CAST(total_spend AS DECIMAL(28, 10))) AS DOUBLE) / count(total_spend) AS avg_customer_spend
 FROM customer_spend
 GROUP BY region, customer_segment
 ORDER BY region ASC NULLS LAST, total_revenue DESC NULLS LAST, customer_segment ASC NULLS LAST
@@ -158,7 +158,7 @@ CREATE TABLE process_zone.monthly_summary USING parquet
 TBLPROPERTIES ('tidewater.owner' = 'tidewater') AS
 SELECT year, month,
        count(*) AS transaction_count,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) AS total_amount
 FROM process_zone.sales_transactions
 GROUP BY year, month
 """
@@ -204,16 +204,16 @@ _CUSTOMERS = process.ENRICHED_CUSTOMERS_SQL
 
 SALES_BY_PAYMENT_REFERENCE_SQL = f"""
 SELECT payment_method, count(*) AS transaction_count,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_sales,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS average_sale
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) AS total_sales,
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS average_sale
 FROM ({_TX}) GROUP BY payment_method
 ORDER BY total_sales DESC NULLS LAST, payment_method ASC NULLS LAST
 """
 
 PAYMENT_COUNTS_REFERENCE_SQL = f"""
 SELECT payment_method, count(*) AS transaction_count,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) / count(amount) AS avg_amount
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) AS total_amount,
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) / count(amount) AS avg_amount
 FROM ({_TX}) GROUP BY payment_method
 ORDER BY transaction_count DESC, payment_method ASC NULLS LAST
 """
@@ -221,7 +221,7 @@ ORDER BY transaction_count DESC, payment_method ASC NULLS LAST
 REGION_SEGMENT_REFERENCE_SQL = f"""
 WITH customer_spend AS (
   SELECT c.customer_id, c.region, c.customer_segment, count(*) AS transaction_count,
-         sum(CAST(t.amount AS DECIMAL(18, 2))) AS total_spend
+         sum(CAST(t.amount AS DECIMAL(28, 10))) AS total_spend
   FROM ({_CUSTOMERS}) c JOIN ({_TX}) t ON c.customer_id = t.customer_id
   GROUP BY c.customer_id, c.region, c.customer_segment
 )
@@ -234,7 +234,7 @@ ORDER BY region ASC NULLS LAST, total_revenue DESC NULLS LAST, customer_segment
 
 MONTHLY_SUMMARY_REFERENCE_SQL = f"""
 SELECT year, month, count(*) AS transaction_count,
-       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS total_amount
+       CAST(sum(CAST(amount AS DECIMAL(28, 10))) AS DOUBLE) AS total_amount
 FROM ({_TX}) GROUP BY year, month
 """
 

@@ -33,49 +33,20 @@ SALES_BY_CATEGORY_CSV = "analytics/sales_by_category.csv"
 CUSTOMER_SUMMARY = "analytics/customer_summary.parquet"
 PRODUCT_PERFORMANCE = "analytics/product_performance.parquet"
 
-# User tags recorded with each raw dataset.
-RAW_TAGS = {
-    RAW_TRANSACTIONS: {"description": "Till transactions as delivered by the point-of-sale system",
-                       "source_system": "Point of Sale System", "data_owner": "Sales Department",
-                       "update_frequency": "Daily", "data_classification": "Internal"},
-    RAW_CUSTOMERS: {"description": "Customer records exported from the CRM",
-                    "source_system": "CRM System", "data_owner": "Marketing Department",
-                    "update_frequency": "Weekly", "data_classification": "Confidential"},
-    RAW_PRODUCTS: {"description": "Product catalogue exported from inventory management",
-                   "source_system": "Inventory Management System", "data_owner": "Product Management",
-                   "update_frequency": "Weekly", "data_classification": "Internal"},
+# What each stored dataset is made from.
+SOURCES = {
+    RAW_TRANSACTIONS: ["pos_transactions"], RAW_CUSTOMERS: ["crm_customers"], RAW_PRODUCTS: ["inventory_products"],
+    PROCESSED_TRANSACTIONS: [RAW_TRANSACTIONS], PROCESSED_CUSTOMERS: [RAW_CUSTOMERS], PROCESSED_PRODUCTS: [RAW_PRODUCTS],
+    TRANSACTION_PRODUCT_VIEW: [PROCESSED_TRANSACTIONS, PROCESSED_PRODUCTS],
+    SALES_BY_CATEGORY: [TRANSACTION_PRODUCT_VIEW], SALES_BY_CATEGORY_CSV: [SALES_BY_CATEGORY],
+    CUSTOMER_SUMMARY: [PROCESSED_TRANSACTIONS, PROCESSED_CUSTOMERS],
+    PRODUCT_PERFORMANCE: [PROCESSED_TRANSACTIONS, PROCESSED_PRODUCTS],
 }
 
-# User tags recorded with each processed dataset.
-PROCESS_TAGS = {
-    PROCESSED_TRANSACTIONS: {"description": "Cleaned transactions with calendar parts and amount bands",
-                             "primary_keys": ["transaction_id"], "foreign_keys": ["customer_id", "product_id"],
-                             "transformations": "payment spellings normalised, date parts and amount band added"},
-    PROCESSED_CUSTOMERS: {"description": "Cleaned customers with tenure, segment and region",
-                          "primary_keys": ["customer_id"],
-                          "transformations": "sign-up dates parsed, tenure and segment derived, countries normalised"},
-    PROCESSED_PRODUCTS: {"description": "Cleaned catalogue with price tiers and availability",
-                         "primary_keys": ["product_id"],
-                         "transformations": "categories title-cased, price tiers and availability added"},
-    TRANSACTION_PRODUCT_VIEW: {"description": "Transactions joined to their product attributes",
-                               "source_tables": ["transactions", "products"], "join_keys": ["product_id"],
-                               "transformations": "left join of transactions to products"},
-}
 
-# User tags recorded with each published dataset.
-ACCESS_TAGS = {
-    SALES_BY_CATEGORY: {"description": "Monthly sales per product category",
-                        "purpose": "Sales trend reporting", "refresh_frequency": "Daily",
-                        "target_users": "Sales analysts, business intelligence"},
-    CUSTOMER_SUMMARY: {"description": "Customer summary with recency-frequency-monetary segments",
-                       "purpose": "Segmentation, targeting and retention analysis",
-                       "refresh_frequency": "Weekly", "target_users": "Marketing, customer success"},
-    PRODUCT_PERFORMANCE: {"description": "Product performance with rank in category",
-                          "purpose": "Assortment and inventory planning", "refresh_frequency": "Weekly",
-                          "target_users": "Product managers, inventory planners"},
-}
-ACCESS_TAGS[SALES_BY_CATEGORY_CSV] = dict(ACCESS_TAGS[SALES_BY_CATEGORY],
-                                          description="CSV copy of monthly sales per product category")
+def dataset_tags(name: str, df: DataFrame) -> dict:
+    """Tags that follow from a dataset: the domain that owns it, its sources, and confidential if it holds addresses."""
+    return {"owner": name.split("/")[0], "source": SOURCES[name], "data_classification": "confidential" if "email" in df.columns else "internal"}
 
 
 def _written(spark: SparkSession, records: list[dict], with_format: bool = False) -> DataFrame:
@@ -90,7 +61,7 @@ def ingest_raw_zone(lake: Lake, transactions: DataFrame, customers: DataFrame,
 
     Returns (zone, object_name, format, row_count, listed).
     """
-    records = [lake.write(df, RAW_ZONE, name, "csv", RAW_TAGS[name])
+    records = [lake.write(df, RAW_ZONE, name, "csv", dataset_tags(name, df))
                for df, name in ((transactions, RAW_TRANSACTIONS), (customers, RAW_CUSTOMERS),
                                 (products, RAW_PRODUCTS))]
     written = _written(lake.spark, records, with_format=True)
@@ -134,7 +105,7 @@ def process_zone_build(lake: Lake) -> DataFrame:
         (process.enrich_customers(raw_customers), PROCESSED_CUSTOMERS),
         (process.standardize_products(raw_products), PROCESSED_PRODUCTS),
     ]
-    records = [lake.write(df, PROCESS_ZONE, name, "parquet", PROCESS_TAGS[name]) for df, name in outputs]
+    records = [lake.write(df, PROCESS_ZONE, name, "parquet", dataset_tags(name, df)) for df, name in outputs]
     tx = lake.read(PROCESS_ZONE, PROCESSED_TRANSACTIONS, "parquet")
     products = lake.read(PROCESS_ZONE, PROCESSED_PRODUCTS, "parquet")
     stored = {"processed_transactions": tx,
@@ -143,7 +114,7 @@ def process_zone_build(lake: Lake) -> DataFrame:
     lake.append_quality_runs(quality.validation_runs(stored))
     view = process.transaction_product_view(tx, products)
     records.append(lake.write(view, PROCESS_ZONE, TRANSACTION_PRODUCT_VIEW, "parquet",
-                              PROCESS_TAGS[TRANSACTION_PRODUCT_VIEW]))
+                              dataset_tags(TRANSACTION_PRODUCT_VIEW, view)))
     lake.log_lineage([
         (RAW_ZONE, RAW_TRANSACTIONS, PROCESS_ZONE, PROCESSED_TRANSACTIONS, "Standardized transactions"),
         (RAW_ZONE, RAW_CUSTOMERS, PROCESS_ZONE, PROCESSED_CUSTOMERS, "Enriched customers"),
@@ -163,15 +134,14 @@ def access_zone_build(lake: Lake) -> DataFrame:
     customers = lake.read(PROCESS_ZONE, PROCESSED_CUSTOMERS, "parquet")
     products = lake.read(PROCESS_ZONE, PROCESSED_PRODUCTS, "parquet")
     view = lake.read(PROCESS_ZONE, TRANSACTION_PRODUCT_VIEW, "parquet")
-    records = [lake.write(access.sales_by_category(view), ACCESS_ZONE, SALES_BY_CATEGORY, "parquet",
-                          ACCESS_TAGS[SALES_BY_CATEGORY])]
+    def publish(df: DataFrame, name: str, kind: str = "parquet") -> dict:
+        return lake.write(df, ACCESS_ZONE, name, kind, dataset_tags(name, df))
+
+    records = [publish(access.sales_by_category(view), SALES_BY_CATEGORY)]
     stored_sales = lake.read(ACCESS_ZONE, SALES_BY_CATEGORY, "parquet")
-    records.append(lake.write(stored_sales.orderBy("month_year", "product_category"), ACCESS_ZONE,
-                              SALES_BY_CATEGORY_CSV, "csv", ACCESS_TAGS[SALES_BY_CATEGORY_CSV]))
-    records.append(lake.write(access.customer_summary(tx, customers), ACCESS_ZONE, CUSTOMER_SUMMARY,
-                              "parquet", ACCESS_TAGS[CUSTOMER_SUMMARY]))
-    records.append(lake.write(access.product_performance(tx, products), ACCESS_ZONE, PRODUCT_PERFORMANCE,
-                              "parquet", ACCESS_TAGS[PRODUCT_PERFORMANCE]))
+    records += [publish(stored_sales.orderBy("month_year", "product_category"), SALES_BY_CATEGORY_CSV, "csv"),
+                publish(access.customer_summary(tx, customers), CUSTOMER_SUMMARY),
+                publish(access.product_performance(tx, products), PRODUCT_PERFORMANCE)]
     lake.log_lineage([
         (PROCESS_ZONE, TRANSACTION_PRODUCT_VIEW, ACCESS_ZONE, SALES_BY_CATEGORY,
          "Aggregated sales by category and month"),
@@ -270,7 +240,7 @@ def publish_masked_customer_summary(lake: Lake) -> DataFrame:
     customers = lake.read(PROCESS_ZONE, PROCESSED_CUSTOMERS, "parquet")
     masked = policy.mask_columns(access.customer_summary(tx, customers), "confidential")
     lake.write(masked, ACCESS_ZONE, CUSTOMER_SUMMARY_MASKED, "parquet",
-               dict(ACCESS_TAGS[CUSTOMER_SUMMARY], data_classification="internal",
+               dict(dataset_tags(CUSTOMER_SUMMARY, masked), data_classification="internal",
                     description="Customer summary with confidential fields masked"))
     lake.log_lineage([
         (PROCESS_ZONE, PROCESSED_TRANSACTIONS, ACCESS_ZONE, CUSTOMER_SUMMARY_MASKED,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import year_month
+from tidewater.functions import exact_amount, year_month
 from tidewater.operators import process
 from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
 from tidewater.sources import landing
@@ -69,19 +69,19 @@ def streaming_sales_by_category(spark: SparkSession, source_dir: str, products:
                 .where(F.col("category").isNotNull() & F.col("transaction_date").isNotNull()
                        & F.col("month_year").isNotNull())
                 .select(F.col("category").alias("product_category"), "month_year", "transaction_id",
-                        F.round(F.col("amount") * 100).cast("bigint").alias("cents")))
+                        exact_amount("amount").alias("amount")))
 
     every_row = view().withColumn("first_of_key", F.lit(False))
     first_rows = (view().dropDuplicates(keys + ["transaction_id"])
-                  .select(*keys, "transaction_id", F.lit(None).cast("bigint").alias("cents"),
+                  .select(*keys, "transaction_id", F.lit(None).cast("decimal(28,10)").alias("amount"),
                           F.lit(True).alias("first_of_key")))
     current = (every_row.unionByName(first_rows).groupBy(*keys).agg(
-        F.sum(F.when(~F.col("first_of_key"), F.col("cents"))).alias("_cents"),
-        F.count(F.when(~F.col("first_of_key"), F.col("cents"))).alias("transaction_count"),
+        F.sum(F.when(~F.col("first_of_key"), F.col("amount"))).alias("_total"),
+        F.count(F.when(~F.col("first_of_key"), F.col("amount"))).alias("transaction_count"),
         F.count(F.when(F.col("first_of_key"), F.lit(1))).alias("unique_transaction_count"))
         .select(*keys,
-                F.coalesce(F.col("_cents") / F.lit(100.0), F.lit(0.0)).alias("total_sales"),
-                F.try_divide(F.col("_cents") / F.lit(100.0), F.col("transaction_count").cast("double"))
+                F.coalesce(F.col("_total").cast("double"), F.lit(0.0)).alias("total_sales"),
+                F.try_divide(F.col("_total").cast("double"), F.col("transaction_count").cast("double"))
                 .alias("average_sale"),
                 "transaction_count", "unique_transaction_count"))
 
