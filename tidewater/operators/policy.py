@@ -79,6 +79,12 @@ def policy_zones(spark: SparkSession, policy=SECURITY_POLICY) -> DataFrame:
     return spark.createDataFrame(rows, "zone string, encryption string, retention string, retention_days int")
 
 
+def governed_zones(zones: DataFrame, records: DataFrame) -> DataFrame:
+    """Zones of the policy with ``dataset_count``, the distinct datasets that metadata records name in them."""
+    counts = records.groupBy(F.col("source_bucket").alias("zone")).agg(F.countDistinct("object_name").alias("dataset_count"))
+    return zones.join(counts, "zone", "left").withColumn("dataset_count", F.coalesce("dataset_count", F.lit(0)).cast("bigint"))
+
+
 def policy_grants(spark: SparkSession, policy=SECURITY_POLICY) -> DataFrame:
     """One row per (zone, action, role) grant."""
     rows = [(zone, action, role) for zone, z in policy["zones"].items()
@@ -177,7 +183,8 @@ SELECT * FROM (VALUES
 """
 
 POLICY_ZONES_SQL = """
-SELECT zone, encryption, retention, CAST(retention_days AS INTEGER) AS retention_days
+SELECT zone, encryption, retention, CAST(retention_days AS INTEGER) AS retention_days,
+       (SELECT count(DISTINCT object_name) FROM metadata_records WHERE source_bucket = zone) AS dataset_count
 FROM (VALUES ('raw-ingestion-zone', 'required', '90 days', 90),
              ('process-zone', 'required', '180 days', 180),
              ('access-zone', 'required', '365 days', 365),

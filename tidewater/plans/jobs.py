@@ -231,8 +231,8 @@ def _governed(spark, tables_dir, name, build):
 
 
 def policy_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Policy per zone."""
-    return _governed(spark, tables_dir, "metadata_records", policy.policy_zones)
+    """Policy per zone, with the number of catalogued datasets it governs."""
+    return policy.governed_zones(policy.policy_zones(spark), read_source(spark, tables_dir, "metadata_records"))
 
 
 def policy_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
