@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import rows_of
-from tidewater.operators import access, catalog, insights, lineage, policy, process, quality
+from tidewater.operators import access, catalog, customers, forecasts, insights, lineage, policy, process, quality
 from tidewater.plans import jobs, sql, stages
 from tidewater.sources import landing, text_records
 
@@ -46,6 +46,12 @@ CASES = [
     (jobs.top_rfm_segments, insights.TOP_RFM_SEGMENTS_SQL),
     (jobs.recommendations, insights.RECOMMENDATIONS_SQL),
     (jobs.access_audit, policy.ACCESS_AUDIT_SQL),
+    (jobs.customer_dedup, customers.CURRENT_CUSTOMERS_SQL),
+    (jobs.customer_identity_groups, customers.IDENTITY_GROUPS_SQL),
+    (jobs.customer_retention, customers.RETENTION_SQL),
+    (jobs.regional_sales_history, customers.REGIONAL_SALES_HISTORY_SQL),
+    (jobs.product_affinity, forecasts.PRODUCT_AFFINITY_SQL),
+    (jobs.category_sales_forecast, forecasts.CATEGORY_SALES_FORECAST_SQL),
 ]
 
 

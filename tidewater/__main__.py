@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables_dir", nargs="?", help="folder holding one Parquet dataset per source table")
     parser.add_argument("--out", help="write the result here as Parquet (overwriting)")
+    parser.add_argument("--lake", help="folder of a lasting lake that the job reads and writes")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -37,8 +38,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.tables_dir:
         parser.error("give a job name from --list and the folder of source tables")
+    options = {"lake_root": args.lake} if args.lake else {}
+    if args.lake and "lake_root" not in inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} stores nothing, so it takes no --lake")
     spark = build_session(args.master, app_name=f"tidewater-{args.job}")
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

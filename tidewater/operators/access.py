@@ -57,12 +57,12 @@ def sales_by_category(view: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("month_year"), F.asc_nulls_last("product_category")))
 
 
-def approx_sales_by_category(view: DataFrame, relative_sd: float = 0.015) -> DataFrame:
-    """``sales_by_category`` with a HyperLogLog++ estimate of distinct transactions.
+def approx_sales_by_category(view: DataFrame, log_buckets: int = 12) -> DataFrame:
+    """``sales_by_category`` with a HyperLogLog estimate of distinct transactions.
 
-    The sketch keeps a fixed-size state per group, so the distinct count needs
-    no shuffle of (group, id) pairs; with a 1.5% relative standard deviation the
-    estimate is within 5% for nearly every group.  It is clamped to the group's
+    The sketch keeps a small state per group, so the distinct count needs
+    no shuffle of (group, id) pairs; with 4096 buckets the standard error is
+    under 2%, so the estimate is within 5% for nearly every group.  It is clamped to the group's
     row count and to at least 1.
     """
     total = money_sum("amount")
@@ -71,7 +71,7 @@ def approx_sales_by_category(view: DataFrame, relative_sd: float = 0.015) -> Dat
             .agg(F.coalesce(total, F.lit(0.0)).alias("total_sales"),
                  F.try_divide(total, F.count("amount").cast("double")).alias("average_sale"),
                  F.count("amount").alias("transaction_count"),
-                 F.approx_count_distinct("transaction_id", relative_sd).alias("_approx"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", log_buckets)).alias("_approx"),
                  F.count(F.lit(1)).alias("_rows"))
             .select("product_category", "month_year", "total_sales", "average_sale",
                     "transaction_count",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import is_json_object, ntz_literal
+from tidewater.operators.lineage import reached
 
 UNKNOWN = "unknown"
 RETENTION_AS_OF = datetime(2027, 1, 1)
@@ -43,6 +44,29 @@ def metadata_catalog(records: DataFrame) -> DataFrame:
         "record_count")
 
 
+#: Data classifications from lax to strict; any other label ranks below them.
+CLASSIFICATIONS = ("public", "internal", "confidential", "restricted")
+
+
+def classification_gaps(catalog: DataFrame, edges: DataFrame) -> DataFrame:
+    """Catalogued datasets labelled less strictly than something they derive from, however far upstream.
+
+    Returns the strictest label upstream and the fewest edges back to a dataset
+    that carries it.  Datasets without a catalogue row pass on what lies
+    upstream of them; edges without a complete source are left out.
+    """
+    names = F.array(*map(F.lit, CLASSIFICATIONS))
+    ranked = catalog.select("source_bucket", "object_name", "data_classification", F.array_position(names, F.col("data_classification")).alias("rank"))
+    node = lambda bucket, name: F.struct(F.col(bucket).alias("bucket"), F.col(name).alias("object"))
+    labelled = ranked.where("rank > 0").select(node("source_bucket", "object_name").alias("node"), F.col("rank").alias("mark"))
+    known = edges.where("source_bucket IS NOT NULL AND source_object IS NOT NULL")
+    upstream = reached(known.select(node("source_bucket", "source_object").alias("near"), node("target_bucket", "target_object").alias("far")), labelled)
+    strictest = upstream.groupBy("node").agg(F.max(F.struct("mark", (-F.col("distance")).alias("nearness"))).alias("s")).select(
+        F.col("node.bucket").alias("source_bucket"), F.col("node.object").alias("object_name"), F.col("s.mark").alias("mark"), (-F.col("s.nearness")).alias("distance"))
+    return ranked.join(strictest, ["source_bucket", "object_name"]).where("rank < mark").select(
+        "source_bucket", "object_name", "data_classification", F.element_at(names, F.col("mark").cast("int")).alias("required_classification"), "distance")
+
+
 def retention_expiry(catalog: DataFrame, zones: DataFrame, as_of: datetime = RETENTION_AS_OF) -> DataFrame:
     """Datasets past their zone's retention period; a report only, nothing is deleted.
 

@@ -1,12 +1,11 @@
 """Lineage graph: current edges, upstream trace and downstream impact.
 
 The walk is a breadth-first search expressed as DataFrame joins: each hop
-semi-joins the graph to the current frontier of nodes, and the next
-frontier is the far ends of those edges minus every node already visited,
-so every edge is emitted once, at its smallest depth, and cycles or
-self-loops end the walk.  The number of Spark jobs grows with the
-depth of the graph, never with its size; each hop's result is checkpointed
-to the shared checkpoint folder so plans stay short.
+joins the graph to the current frontier of nodes, and the next frontier is
+the far ends of those edges minus every node already reached, so cycles and
+self-loops end the walk.  The number of Spark jobs grows with the depth of
+the graph, never with its size; each hop's new nodes are stored in the
+shared folder so plans stay short.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import shared_dir
+from tidewater.sources.tables import stored
 
 NODE_COLUMNS = ["source_bucket", "source_object", "target_bucket", "target_object"]
 
@@ -33,33 +32,39 @@ def current_edges(edges: DataFrame) -> DataFrame:
                     F.col("e.transformation").alias("transformation"), "times_logged"))
 
 
-def _walk(graph: DataFrame, bucket: str, obj: str, upstream: bool, max_depth: int | None) -> DataFrame:
-    spark = graph.sparkSession
-    shared_dir(spark)
-    near_b, near_o = ("target_bucket", "target_object") if upstream else ("source_bucket", "source_object")
-    far_b, far_o = ("source_bucket", "source_object") if upstream else ("target_bucket", "target_object")
-    cols = NODE_COLUMNS + ["transformation"]
-    graph = graph.where(F.col("source_bucket").isNotNull() & F.col("source_object").isNotNull()) \
-        .select(*cols).checkpoint()
-    # Each node enters the frontier at most once, so each edge is emitted once, at the depth at
-    # which its near node was first reached: its smallest depth.
-    frontier = spark.createDataFrame([(bucket, obj)], "fb string, fo string")
-    visited = frontier
-    steps = []
-    depth = 1
-    while max_depth is None or depth <= max_depth:
-        step = graph.join(frontier, (F.col(near_b) == F.col("fb")) & (F.col(near_o) == F.col("fo")),
-                          "left_semi").withColumn("depth", F.lit(depth)).checkpoint()
-        if step.isEmpty():
+def reached(edges: DataFrame, seeds: DataFrame, max_distance: int | None = None) -> DataFrame:
+    """Every node that a seed leads to, with the fewest edges to it: ``node``, ``mark``, ``distance``.
+
+    ``edges`` has the columns ``near`` and ``far``, seeds ``node`` and ``mark``.
+    A seed itself counts only when a cycle leads back to it.  Each (node, mark)
+    is walked from once, so cycles end, and each hop stores its new nodes only.
+    """
+    edges = stored(edges.select("near", "far").distinct(), "graph-edges")
+    frontier, found, distance = stored(seeds.select("node", "mark").distinct(), "graph-seeds"), None, 0
+    while max_distance is None or distance < max_distance:
+        distance += 1
+        following = edges.join(frontier.withColumnRenamed("node", "near"), "near").select(F.col("far").alias("node"), "mark").distinct()
+        if found is not None:
+            following = following.join(found, ["node", "mark"], "left_anti")
+        frontier = stored(following, "graph-nodes")
+        if frontier.isEmpty():
             break
-        steps.append(step)
-        frontier = (step.select(F.col(far_b).alias("fb"), F.col(far_o).alias("fo")).distinct()
-                    .join(visited, on=["fb", "fo"], how="left_anti").checkpoint())
-        visited = visited.unionByName(frontier).checkpoint()
-        depth += 1
-    out = graph.limit(0).withColumn("depth", F.lit(0))
-    for step in steps:
-        out = out.unionByName(step)
+        new = frontier.withColumn("distance", F.lit(distance))
+        found = new if found is None else found.unionByName(new)
+    return frontier.where("false").withColumn("distance", F.lit(0)) if found is None else found
+
+
+def _walk(graph: DataFrame, bucket: str, obj: str, upstream: bool, max_depth: int | None) -> DataFrame:
+    source, target = F.struct(F.col("source_bucket").alias("bucket"), F.col("source_object").alias("object")), \
+        F.struct(F.col("target_bucket").alias("bucket"), F.col("target_object").alias("object"))
+    near, far = (target, source) if upstream else (source, target)
+    graph = graph.where("source_bucket IS NOT NULL AND source_object IS NOT NULL").select(
+        *NODE_COLUMNS, "transformation", near.alias("near"), far.alias("far"))
+    start = graph.sparkSession.createDataFrame([((bucket, obj), 0)], "node struct<bucket: string, object: string>, mark int")
+    beyond = reached(graph, start, None if max_depth is None else max_depth - 1)
+    # An edge lies one step beyond the node where the walk first meets it.
+    nodes = start.select("node", F.lit(0).alias("distance")).unionByName(beyond.where((F.col("node.bucket") != bucket) | (F.col("node.object") != obj)).drop("mark"))
+    out = graph.join(nodes.withColumnRenamed("node", "near"), "near").select(*NODE_COLUMNS, "transformation", (F.col("distance") + 1).alias("depth"))
     return out.orderBy(F.desc("depth"), *[F.asc_nulls_last(c) for c in NODE_COLUMNS])
 
 

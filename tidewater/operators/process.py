@@ -152,14 +152,12 @@ def current_transactions(transactions: DataFrame) -> DataFrame:
 
     The latest ``loaded_at`` wins; remaining ties (exact re-sends) are broken
     by the other columns so the choice is deterministic.  Picking the row is a
-    combinable ``max_by``, so an id delivered many times is reduced map-side
+    combinable ``max``, so an id delivered many times is reduced map-side
     before the shuffle.  Adds ``deliveries``, the number of rows seen for the id.
     """
     others = [c for c in transactions.columns if c not in ("transaction_id", "loaded_at")]
-    order = F.struct(F.col("loaded_at"), *[F.col(c) for c in others])
-    value = F.struct(*[F.col(c) for c in transactions.columns if c != "transaction_id"])
     picked = (transactions.groupBy("transaction_id")
-              .agg(F.max_by(value, order).alias("r"), F.count(F.lit(1)).alias("deliveries")))
+              .agg(F.max(F.struct("loaded_at", *others)).alias("r"), F.count(F.lit(1)).alias("deliveries")))
     return picked.select("transaction_id", *[F.col(f"r.{c}").alias(c) for c in transactions.columns
                                              if c != "transaction_id"], "deliveries")
 

@@ -4,8 +4,10 @@ These are the entry points a scheduler calls.  Each reads the source
 tables it needs (declared schemas, pruned columns), runs the operators and
 returns a DataFrame; no data is collected to the driver.  Jobs whose work
 includes storing a table (landing, manifests, quality runs, stages, SQL
-tables) write into a new lake folder under the session's shared folder and
-return what they stored.
+tables) return what they stored.  They write into the lake at ``lake_root``,
+which lasts from call to call, so its logs gain history and a stage or SQL
+query works on what earlier calls stored there.  Without it they start a new
+lake under the session's shared folder and first build what they need.
 """
 
 from __future__ import annotations
@@ -13,15 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import access, catalog, insights, lineage, policy, process, quality
+from tidewater.operators import access, catalog, customers, forecasts, insights, lineage, policy, process, quality
 from tidewater.plans import sql, stages
 from tidewater.schemas import CRM_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 from tidewater.session import new_work_dir
 from tidewater.sources import landing, text_records
-from tidewater.sources.lake import METADATA_ZONE, RAW_ZONE, Lake
+from tidewater.sources.lake import ACCESS_ZONE, METADATA_ZONE, PROCESS_ZONE, RAW_ZONE, Lake
 from tidewater.sources.tables import read_source
 
 
+def _lake(spark: SparkSession, lake_root: str | None) -> Lake:
+    return Lake(spark, lake_root or new_work_dir(spark, "lake"))
+
+
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return process.standardize_transactions(read_source(spark, tables_dir, "pos_transactions"))
 
@@ -169,13 +175,49 @@ def unmapped_values(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_source(spark, tables_dir, "crm_customers"))
 
 
-def validate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate the processed tables and append one run record each to a new quality log."""
-    lake = Lake(spark, new_work_dir(spark, "lake"))
+def validate_quality(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Validate the processed tables and append one run record each to the lake's quality log."""
+    lake = _lake(spark, lake_root)
     stored = lake.append_quality_runs(quality.validation_runs(_processed_tables(spark, tables_dir)))
     return stored.select("dataset", "run_at", "row_count", "checks")
 
 
+# -- customers ---------------------------------------------------------------------------
+def customer_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current CRM record per customer id."""
+    return customers.current_customers(read_source(spark, tables_dir, "crm_exports"))
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids grouped by shared e-mail addresses."""
+    return customers.identity_groups(read_source(spark, tables_dir, "crm_customers"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return customers.retention(read_source(spark, tables_dir, "pos_transactions"))
+
+
+def regional_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per region where the customer lived at the time."""
+    return customers.regional_sales_history(_tx(spark, tables_dir), read_source(spark, tables_dir, "crm_exports"))
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers buy on the same day, with the lift of each pair."""
+    return forecasts.product_affinity(read_source(spark, tables_dir, "pos_transactions"))
+
+
+def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of monthly sales per category, with a backtest."""
+    return forecasts.category_sales_forecast(sales_by_category(spark, tables_dir))
+
+
+def classification_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets labelled less strictly than data they derive from."""
+    return catalog.classification_gaps(metadata_catalog(spark, tables_dir), lineage_current_edges(spark, tables_dir))
+
+
 def _report(spark, tables_dir):
     return quality.quality_report(read_source(spark, tables_dir, "quality_runs"))
 
@@ -267,9 +309,9 @@ def _landed(spark, tables_dir):
     return read_source(spark, tables_dir, "landing_files")
 
 
-def raw_file_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_file_landing(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Current landed files stored unchanged as a raw-zone Parquet table."""
-    lake = Lake(spark, new_work_dir(spark, "lake"))
+    lake = _lake(spark, lake_root)
     target = lake.path(RAW_ZONE, "landing/files.parquet")
     landing.raw_file_landing(_landed(spark, tables_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -280,17 +322,17 @@ def zone_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.zone_inventory(_landed(spark, tables_dir))
 
 
-def file_fingerprint_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_fingerprint_manifest(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """SHA-256 manifest of current files, stored as a governance table."""
-    lake = Lake(spark, new_work_dir(spark, "lake"))
+    lake = _lake(spark, lake_root)
     target = lake.path(METADATA_ZONE, "file_manifest")
     landing.file_fingerprint_manifest(_landed(spark, tables_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def _checked_scan(spark, tables_dir, prefix, checker, columns, label):
+def _checked_scan(spark, tables_dir, lake_root, prefix, checker, columns, label):
     """Parse landed CSV once, store accepted rows and quarantine together, return the rows."""
-    lake = Lake(spark, new_work_dir(spark, "lake"))
+    lake = _lake(spark, lake_root)
     files = landing.files_under(landing.current_files(_landed(spark, tables_dir)), prefix, ".csv")
     target = lake.path(RAW_ZONE, f"parsed/{label}")
     status = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
@@ -299,21 +341,21 @@ def _checked_scan(spark, tables_dir, prefix, checker, columns, label):
     return stored.where(F.col("status") == "accepted").select("source_path", *columns)
 
 
-def transaction_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transaction_csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Typed rows of landed till CSV batches; malformed records are stored as quarantine."""
-    return _checked_scan(spark, tables_dir, "/lake/raw-ingestion-zone/sales/", text_records.checked_transaction_csv,
+    return _checked_scan(spark, tables_dir, lake_root, "/lake/raw-ingestion-zone/sales/", text_records.checked_transaction_csv,
                          TRANSACTION_CSV_COLUMNS, "sales")
 
 
-def crm_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crm_csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Text rows of landed CRM CSV exports; malformed records are stored as quarantine."""
-    return _checked_scan(spark, tables_dir, "/lake/raw-ingestion-zone/crm/", text_records.checked_crm_csv,
+    return _checked_scan(spark, tables_dir, lake_root, "/lake/raw-ingestion-zone/crm/", text_records.checked_crm_csv,
                          CRM_CSV_COLUMNS, "crm")
 
 
-def governance_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def governance_json_records(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Landed JSON-lines metadata records; skipped lines are counted per file and stored."""
-    lake = Lake(spark, new_work_dir(spark, "lake"))
+    lake = _lake(spark, lake_root)
     files = landing.files_under(landing.current_files(_landed(spark, tables_dir)),
                                 "/lake/govern-zone-metadata/", ".json")
     records, skipped = text_records.scan_metadata_json(files)
@@ -329,14 +371,13 @@ def _sources(spark, tables_dir):
             read_source(spark, tables_dir, "inventory_products"))
 
 
-def _ingested_lake(spark, tables_dir):
-    lake = Lake(spark, new_work_dir(spark, "lake"))
-    ingest = stages.ingest_raw_zone(lake, *_sources(spark, tables_dir))
-    return lake, ingest
+def _ingested_lake(spark, tables_dir, lake_root):
+    lake = _lake(spark, lake_root)
+    return lake, stages.ingest_raw_zone(lake, *_sources(spark, tables_dir))
 
 
 def _processed_lake(spark, tables_dir):
-    lake, _ = _ingested_lake(spark, tables_dir)
+    lake, _ = _ingested_lake(spark, tables_dir, None)
     return lake, stages.process_zone_build(lake)
 
 
@@ -345,129 +386,159 @@ def _published_lake(spark, tables_dir):
     return lake, stages.access_zone_build(lake)
 
 
-def ingest_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the three source tables in a new lake's raw zone as tagged CSV datasets."""
-    lake, ingest = _ingested_lake(spark, tables_dir)
+def ingest_raw_zone(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the three source tables in the raw zone as tagged CSV datasets."""
+    lake, ingest = _ingested_lake(spark, tables_dir, lake_root)
     stages.raw_prefix_report(lake).write.mode("overwrite").parquet(
         lake.path(METADATA_ZONE, "reports/raw_prefix_listing.parquet"))
     return ingest
 
 
-def dataset_metadata_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_metadata_capture(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Metadata records captured while the raw datasets were written."""
-    lake, _ = _ingested_lake(spark, tables_dir)
+    lake, _ = _ingested_lake(spark, tables_dir, lake_root)
     return lake.metadata_records().select(
         "source_bucket", "object_name", "uploaded_at", "format", "rows", "columns", "column_types", "tags")
 
 
-def process_zone_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest, then build the process zone of a new lake."""
-    return _processed_lake(spark, tables_dir)[1]
+def process_zone_build(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Build the process zone from the raw zone; a new lake is ingested first."""
+    return stages.process_zone_build(Lake(spark, lake_root)) if lake_root else _processed_lake(spark, tables_dir)[1]
+
 
+def access_zone_build(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the access zone from the process zone; a new lake is ingested and processed first."""
+    return stages.access_zone_build(Lake(spark, lake_root)) if lake_root else _published_lake(spark, tables_dir)[1]
 
-def access_zone_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest and process, then publish the access zone of a new lake."""
-    return _published_lake(spark, tables_dir)[1]
 
+def lake_rebuild_and_govern(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Run all zones twice over one lake, then report each dataset's state from the lake's own logs."""
+    lake = _lake(spark, lake_root)
+    for _ in range(2):
+        stages.ingest_raw_zone(lake, *_sources(spark, tables_dir))
+        stages.process_zone_build(lake)
+        stages.access_zone_build(lake)
+    return stages.dataset_states(lake)
 
-def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the eight analyses over a freshly published access zone."""
-    lake, _ = _published_lake(spark, tables_dir)
-    return stages.insights_report(lake)
 
+def insights_report(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Row counts of the eight analyses over the access zone; a new lake stores just its three tables."""
+    return stages.insights_report(_stored_lake(spark, tables_dir, lake_root, ACCESS_OBJECTS))
 
-def governance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def governance_report(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the governance tables built from the metadata, lineage and quality logs."""
-    lake = Lake(spark, new_work_dir(spark, "lake"))
+    lake = _lake(spark, lake_root)
     return stages.governance_report(lake, read_source(spark, tables_dir, "metadata_records"),
                                     read_source(spark, tables_dir, "lineage_edges"),
                                     read_source(spark, tables_dir, "quality_runs"))
 
 
-def publish_masked_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_masked_customer_summary(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Publish the customer summary with confidential fields masked to the access zone."""
-    lake, _ = _processed_lake(spark, tables_dir)
-    return stages.publish_masked_customer_summary(lake)
+    objects = [TRANSACTIONS, CUSTOMERS]
+    return stages.publish_masked_customer_summary(_stored_lake(spark, tables_dir, lake_root, objects))
 
 
 # -- SQL over the zones -------------------------------------------------------------------------
 
-def _sql_lake(spark, tables_dir):
-    lake, _ = _published_lake(spark, tables_dir)
-    registered = sql.register_zone_tables(lake, reset=True)
-    return lake, registered
+TRANSACTIONS = (PROCESS_ZONE, stages.PROCESSED_TRANSACTIONS)
+CUSTOMERS = (PROCESS_ZONE, stages.PROCESSED_CUSTOMERS)
+PRODUCTS = (PROCESS_ZONE, stages.PROCESSED_PRODUCTS)
+PRODUCT_VIEW = (PROCESS_ZONE, stages.TRANSACTION_PRODUCT_VIEW)
+SALES = (ACCESS_ZONE, stages.SALES_BY_CATEGORY)
+ACCESS_OBJECTS = [SALES, (ACCESS_ZONE, stages.CUSTOMER_SUMMARY), (ACCESS_ZONE, stages.PRODUCT_PERFORMANCE)]
 
+_BUILDS = {TRANSACTIONS: _tx, CUSTOMERS: _customers, PRODUCTS: _products, PRODUCT_VIEW: _view,
+           **dict(zip(ACCESS_OBJECTS, (sales_by_category, _summary, _performance)))}
 
-def _process_sql_lake(spark, tables_dir):
-    """A lake built through the process zone, with its raw and process tables registered."""
-    lake, _ = _processed_lake(spark, tables_dir)
-    sql.register_zone_tables(lake, reset=True, databases=["raw_ingestion_zone", "process_zone"])
+SALES_QUERY = "SELECT * FROM access_zone.analytics_sales_by_category ORDER BY month_year, product_category"
+
+
+def _stored_lake(spark, tables_dir, lake_root, objects):
+    """The given lake, or a new one that holds just these datasets, made straight from the source tables."""
+    lake = _lake(spark, lake_root)
+    if not lake_root:
+        for zone, name in objects:
+            df = _BUILDS[zone, name](spark, tables_dir)
+            lake.write(df, zone, name, "parquet", stages.dataset_tags(name, df))
     return lake
 
 
-def register_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build a lake and register its ten datasets as zone tables."""
-    return _sql_lake(spark, tables_dir)[1]
+def _registered(spark, tables_dir, lake_root, *objects):
+    """Register the datasets a query reads as tables; a new lake stores no others and replaces all tables."""
+    lake = _stored_lake(spark, tables_dir, lake_root, objects)
+    sql.register_tables(lake, objects, reset=not lake_root)
+
+
+def _whole_lake(spark, tables_dir, lake_root):
+    return Lake(spark, lake_root) if lake_root else _published_lake(spark, tables_dir)[0]
+
+
+def register_zone_tables(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Register a lake's ten datasets as zone tables, with their row counts."""
+    return sql.register_zone_tables(_whole_lake(spark, tables_dir, lake_root), reset=True)
 
 
-def sql_over_zones(spark: SparkSession, tables_dir: str,
-                   query: str = "SELECT * FROM access_zone.analytics_sales_by_category "
-                                "ORDER BY month_year, product_category") -> DataFrame:
-    """Run SQL text against the registered zone tables of a new lake."""
-    _sql_lake(spark, tables_dir)
+def sql_over_zones(spark: SparkSession, tables_dir: str, query: str = SALES_QUERY, lake_root: str | None = None) -> DataFrame:
+    """Run SQL text against the registered zone tables; a new lake is built whole unless only SALES_QUERY is asked."""
+    if query == SALES_QUERY:
+        _registered(spark, tables_dir, lake_root, SALES)
+    else:
+        sql.register_tables(_whole_lake(spark, tables_dir, lake_root), reset=True)
     return sql.sql_over_zones(spark, query)
 
 
-def sql_sales_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_sales_by_payment(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Sales per payment method, largest total first."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS)
     return spark.sql(sql.SALES_BY_PAYMENT_SQL)
 
 
-def sql_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_payment_counts(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Transactions per payment method, most frequent first."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS)
     return spark.sql(sql.PAYMENT_COUNTS_SQL)
 
 
-def sql_region_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_region_segment(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Customers, revenue and mean spend per region and tenure segment."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS, CUSTOMERS)
     return spark.sql(sql.REGION_SEGMENT_SQL)
 
 
-def sql_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_preview(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Ten rows of the processed transactions table."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS)
     return spark.sql(sql.PREVIEW_SQL)
 
 
-def sql_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_product_join(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Twenty transactions with their product's name and category."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS, PRODUCTS)
     return spark.sql(sql.PRODUCT_JOIN_SQL)
 
 
-def sql_monthly_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_monthly_summary_table(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Create the stored monthly summary table and return its rows."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS)
     return sql.create_monthly_summary(spark)
 
 
-def sql_drop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_drop_table(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Create, then drop the monthly summary table; returns the remaining process-zone tables."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS, CUSTOMERS, PRODUCTS, PRODUCT_VIEW)
     sql.create_monthly_summary(spark)
     return sql.drop_monthly_summary(spark)
 
 
-def sql_catalog_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_catalog_listing(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Tables registered in the three zone databases."""
-    _sql_lake(spark, tables_dir)
+    sql.register_tables(_whole_lake(spark, tables_dir, lake_root), reset=True)
     return sql.catalog_listing(spark)
 
 
-def sql_describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_describe_table(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Columns and types of the processed transactions table."""
-    _process_sql_lake(spark, tables_dir)
+    _registered(spark, tables_dir, lake_root, TRANSACTIONS)
     return sql.describe_processed_transactions(spark)

@@ -9,6 +9,8 @@ exact and independent of partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import access, process
@@ -53,31 +55,33 @@ def _zone_table_names(spark: SparkSession, database: str) -> list[str]:
     return [f"{database}.{r['tableName']}" for r in listing]
 
 
-def register_zone_tables(lake: Lake, reset: bool = False, databases=None) -> DataFrame:
-    """Register every stored zone dataset as a persistent table; returns (database, table_name, row_count).
+def register_tables(lake: Lake, objects: Collection[tuple[str, str]] | None = None, reset: bool = False) -> list[tuple[str, str]]:
+    """Register stored datasets as persistent tables; returns (database, table) of each.
 
-    Databases are created when missing, with their own location inside the
-    lake (managed tables such as a CTAS result land there).  Every table this
-    library registers carries an owner property; registering again replaces
-    those entries, and a same-named table that someone else created makes the
+    Databases are created when missing and located inside this lake, so managed
+    tables such as a CTAS result land there.  Every table this library
+    registers carries an owner property; registering again replaces those
+    entries, and a same-named table that someone else created makes the
     registration fail instead of being replaced.  With ``reset`` every table
     this library registered in the zone databases is dropped first, so the
     zones list exactly this lake's tables; other tables are left alone.
-    ``databases`` limits the registration to some zone databases (for a lake
-    whose later zones are not built yet).
+    ``objects`` limits the registration to some datasets, for a lake that
+    doesn't hold them all.
     """
     spark = lake.spark
-    wanted = set(databases or ZONE_DATABASES)
     for database, zone in ZONE_DATABASES.items():
-        location = lake.path(zone, "_catalog")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(location)}'")
-        if reset and database in wanted:
+        location = _quote(lake.path(zone, "_catalog"))
+        if spark.catalog.databaseExists(database):
+            spark.sql(f"ALTER DATABASE {database} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+        if reset:
             for name in _zone_table_names(spark, database):
                 if _owned(spark, name):
                     spark.sql(f"DROP TABLE {name}")
-    rows = []
+    registered = []
     for database, table, zone, obj, fmt, schema in ZONE_TABLES:
-        if database not in wanted:
+        if objects is not None and (zone, obj) not in objects:
             continue
         name = f"{database}.{table}"
         if spark.catalog.tableExists(name):
@@ -90,8 +94,17 @@ def register_zone_tables(lake: Lake, reset: bool = False, databases=None) -> Dat
         else:
             spark.catalog.createTable(name, path=lake.path(zone, obj), source="parquet")
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = '{OWNER_VALUE}')")
-        rows.append((database, table, spark.table(name).count()))
-    return spark.createDataFrame(rows, "database string, table_name string, row_count bigint")
+        registered.append((database, table))
+    return registered
+
+
+def register_zone_tables(lake: Lake, reset: bool = False) -> DataFrame:
+    """Register every stored zone dataset (see ``register_tables``) and count its rows.
+
+    Returns (database, table_name, row_count).
+    """
+    rows = [(database, table, lake.spark.table(f"{database}.{table}").count()) for database, table in register_tables(lake, reset=reset)]
+    return lake.spark.createDataFrame(rows, "database string, table_name string, row_count bigint")
 
 
 def sql_over_zones(spark: SparkSession, query: str) -> DataFrame:

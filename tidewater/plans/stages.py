@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import lookup
 from tidewater.operators import access, catalog, insights, lineage, policy, process, quality
 from tidewater.schemas import CRM_CUSTOMERS, INVENTORY_PRODUCTS, POS_TRANSACTIONS
 from tidewater.sources.lake import (ACCESS_ZONE, METADATA_ZONE, PROCESS_ZONE, RAW_ZONE, SECURITY_ZONE,
@@ -154,6 +155,31 @@ def access_zone_build(lake: Lake) -> DataFrame:
     return _written(lake.spark, records)
 
 
+#: The stored dataset that each set of quality rules checks.
+CHECKED = {"processed_transactions": PROCESSED_TRANSACTIONS, "processed_customers": PROCESSED_CUSTOMERS, "processed_products": PROCESSED_PRODUCTS}
+
+
+def dataset_states(lake: Lake) -> DataFrame:
+    """Each stored dataset with what the lake's own logs say of it.
+
+    Returns (zone, object_name, row_count, metadata_records, raw_sources,
+    checks_run, checks_failed); raw_sources counts the raw datasets that it
+    derives from over any number of steps.
+    """
+    node = lambda side: F.struct(F.col(f"{side}_bucket").alias("bucket"), F.col(f"{side}_object").alias("object"))
+    datasets = lake.metadata_records().groupBy(F.col("source_bucket").alias("zone"), "object_name").agg(
+        F.max_by("rows", F.struct("uploaded_at", "record_id")).alias("row_count"), F.count("*").alias("metadata_records"))
+    raw = datasets.where(F.col("zone") == RAW_ZONE).select(F.struct(F.col("zone").alias("bucket"), F.col("object_name").alias("object")).alias("node"),
+                                                           F.col("object_name").alias("mark"))
+    derived = lineage.reached(lake.lineage_records().select(node("source").alias("near"), node("target").alias("far")), raw)
+    sources = derived.groupBy(F.col("node.bucket").alias("zone"), F.col("node.object").alias("object_name")).agg(F.count("*").alias("raw_sources"))
+    results = quality.quality_report(lake.quality_records())
+    checks = results.select(F.lit(PROCESS_ZONE).alias("zone"), lookup("dataset", CHECKED).alias("object_name"), "passed").groupBy("zone", "object_name").agg(
+        F.count("*").alias("checks_run"), F.count_if(~F.col("passed")).alias("checks_failed"))
+    return datasets.join(sources, ["zone", "object_name"], "left").join(checks, ["zone", "object_name"], "left").fillna(
+        0, ["raw_sources", "checks_run", "checks_failed"])
+
+
 def read_access_tables(lake: Lake) -> dict[str, DataFrame]:
     return {"sales_by_category": lake.read(ACCESS_ZONE, SALES_BY_CATEGORY, "parquet"),
             "customer_summary": lake.read(ACCESS_ZONE, CUSTOMER_SUMMARY, "parquet"),

@@ -25,6 +25,12 @@ CRM_CUSTOMERS = T.StructType([
     T.StructField("country", T.StringType()),
 ])
 
+CRM_EXPORTS = T.StructType([
+    T.StructField("export_record_id", T.LongType()),
+    T.StructField("exported_at", T.TimestampNTZType()),
+    *CRM_CUSTOMERS.fields,
+])
+
 INVENTORY_PRODUCTS = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("product_name", T.StringType()),
@@ -91,6 +97,7 @@ CRM_CSV_COLUMNS = ["customer_id", "first_name", "last_name", "email", "signup_da
 SOURCE_SCHEMAS = {
     "pos_transactions": POS_TRANSACTIONS,
     "crm_customers": CRM_CUSTOMERS,
+    "crm_exports": CRM_EXPORTS,
     "inventory_products": INVENTORY_PRODUCTS,
     "landing_files": LANDING_FILES,
     "metadata_records": METADATA_RECORDS,

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.schemas import CHECK_RESULT
 from tidewater.session import join_path
 
 RAW_ZONE = "raw-ingestion-zone"
@@ -46,7 +47,8 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST",
                     "nullValue": "\u0000", "emptyValue": ""}
 
-CSV_RECORDS_PER_FILE = 100_000
+# About 100 to 200 MB a file.
+CSV_RECORDS_PER_FILE = 1_500_000
 
 METADATA_LOG_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
@@ -60,6 +62,14 @@ METADATA_LOG_SCHEMA = T.StructType([
     T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
 ])
 
+QUALITY_LOG_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("checks", T.ArrayType(CHECK_RESULT)),
+])
+
 LINEAGE_LOG_SCHEMA = T.StructType([
     T.StructField("edge_id", T.LongType()),
     T.StructField("logged_at", T.TimestampType()),
@@ -101,10 +111,12 @@ class Lake:
     # -- datasets -----------------------------------------------------------------
 
     def write(self, df: DataFrame, zone: str, object_name: str, fmt: str,
-              tags: Mapping[str, str] | None = None) -> dict:
+              tags: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()) -> dict:
         """Replace a dataset, then append its metadata record; returns the record.
 
         Formats are ``csv`` and ``parquet`` (case-insensitive); any other raises.
+        With ``partition_by`` the files lie in a folder per value of those
+        columns, so a reader that filters on them skips the rest.
         """
         fmt = fmt.lower()
         if fmt not in ("csv", "parquet"):
@@ -112,6 +124,8 @@ class Lake:
         observation = Observation(f"rows_{uuid.uuid4().hex}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         target = self.path(zone, object_name)
         if fmt == "csv":
             # CSV is read back with multiLine, one task per file: bound the file size.
@@ -155,7 +169,7 @@ class Lake:
         row.write.mode("append").parquet(self.metadata_log)
 
     def metadata_records(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.metadata_log, METADATA_LOG_SCHEMA)
+        return read_or_empty(self.spark, self.metadata_log, METADATA_LOG_SCHEMA)
 
     def log_lineage(self, edges: Sequence[tuple[str, str, str, str, str]]) -> None:
         """Append (source zone, source object, target zone, target object, description) edges."""
@@ -167,7 +181,7 @@ class Lake:
          .write.mode("append").parquet(self.lineage_log))
 
     def lineage_records(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.lineage_log, LINEAGE_LOG_SCHEMA)
+        return read_or_empty(self.spark, self.lineage_log, LINEAGE_LOG_SCHEMA)
 
     def append_quality_runs(self, runs: DataFrame) -> DataFrame:
         """Append run records with fresh run ids; returns the stored rows of this append."""
@@ -179,7 +193,7 @@ class Lake:
         return self.spark.read.parquet(join_path(self.quality_log, f"part={batch}"))
 
     def quality_records(self) -> DataFrame:
-        return self.spark.read.parquet(self.quality_log).drop("part")
+        return read_or_empty(self.spark, self.quality_log, QUALITY_LOG_SCHEMA).drop("part")
 
     def list_objects(self, zone: str) -> DataFrame:
         """File listing of a zone: path and size of every data file (no contents read)."""
@@ -195,7 +209,7 @@ def _tag_text(value) -> str:
     return str(value)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:

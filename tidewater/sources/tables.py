@@ -1,11 +1,11 @@
-"""Loading the source tables of the lake (one Parquet dataset per table)."""
+"""Loading source tables (one Parquet dataset each), and storing intermediate ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.schemas import SOURCE_SCHEMAS
-from tidewater.session import join_path
+from tidewater.session import join_path, new_work_dir
 
 
 def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,10 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the session's shared folder and read it back, which cuts its lineage."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

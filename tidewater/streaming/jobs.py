@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import exact_amount, year_month
 from tidewater.operators import process
 from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
+from tidewater.session import join_path
 from tidewater.sources import landing
+from tidewater.sources.lake import read_or_empty
 
+#: Partitions for landed files without a date folder.
 LANDING_BUCKETS = 64
-LANDING_TABLE_SCHEMA = ("zone string, object_name string, modified_at timestamp_ntz, content binary, "
-                        "bucket int")
+LANDING_TABLE_SCHEMA = "zone string, object_name string, modified_at timestamp_ntz, content binary, part string"
 
 
 def _run(writer) -> None:
@@ -93,49 +96,58 @@ def streaming_sales_by_category(spark: SparkSession, source_dir: str, products:
     return spark.read.parquet(sink_dir)
 
 
-def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir: str,
-                               checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                               buckets: int = LANDING_BUCKETS) -> DataFrame:
-    """Store newly landed files, keeping one current version per (zone, object_name).
+def landing_part(object_name: Column) -> Column:
+    """Partition of a landed file: the date folder in its name, else one of LANDING_BUCKETS by hash.
 
-    The table is partitioned by a hash bucket of the key.  Each micro-batch
-    merges its files into only the buckets it touches: the touched buckets
-    are read, merged with the batch (latest version wins, a tie goes to the
-    larger content), staged in a sibling folder (a plan may not overwrite
-    what it reads), and written back with dynamic partition overwrite.  The
-    merge is a maximum, so replaying a batch after a failure gives the same
-    table.  Returns the stored rows.
+    Files land date by date, so a batch touches few partitions.
     """
-    staging = table_dir.rstrip("/") + "_staging"
-    # Create the (empty) table once, so every batch and the final read can use it as is.
-    spark.createDataFrame([], LANDING_TABLE_SCHEMA).write.mode("ignore").partitionBy("bucket").parquet(table_dir)
-
-    def stored() -> DataFrame:
-        return spark.read.schema(LANDING_TABLE_SCHEMA).parquet(table_dir)
+    day = F.regexp_extract(object_name, r"(?:^|/)(\d{4}/\d{2}/\d{2})/", 1)
+    other = F.concat(F.lit("other-"), F.pmod(F.xxhash64(object_name), F.lit(LANDING_BUCKETS)).cast("string"))
+    return F.when(day != "", F.translate(day, "/", "-")).otherwise(other)
 
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("zone", "object_name"), F.lit(buckets)).cast("int"))
 
-    def latest(df: DataFrame) -> DataFrame:
-        best = F.max(F.struct("modified_at", "content")).alias("v")
-        return (df.groupBy("bucket", "zone", "object_name").agg(best)
-                .select("bucket", "zone", "object_name", F.col("v.modified_at").alias("modified_at"),
-                        F.col("v.content").alias("content")))
+def merge_landed_files(batch: DataFrame, batch_id: int, table_dir: str, staging_dir: str) -> None:
+    """Merge newly landed files into the stored table, one current version per (zone, object_name).
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    The touched partitions are merged with the batch (the latest version wins,
+    a tie goes to the larger content) and staged whole; a marker then names the
+    batch, and only after that are the partitions replaced.  If the job stops
+    while it replaces them, the same batch runs again, finds the marker and
+    finishes from the staged files, so no file is lost.
+    """
+    spark = batch.sparkSession
+    rows_dir, marker_dir = join_path(staging_dir, "rows"), join_path(staging_dir, "marker")
+    marker = read_or_empty(spark, marker_dir, T.StructType([T.StructField("batch_id", T.LongType())]))
+    if marker.where(F.col("batch_id") == batch_id).isEmpty():
         zone, obj = landing.split_lake_path(F.col("path"))
-        incoming = latest(bucket_of(batch.select(zone.alias("zone"), obj.alias("object_name"),
-                                                 "modified_at", "content")))
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        existing = (stored().where(F.col("bucket").isin(touched))
-                    .select("bucket", "zone", "object_name", "modified_at", "content"))
-        merged = latest(existing.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_dir))
+        incoming = batch.select(landing_part(obj).alias("part"), zone.alias("zone"), obj.alias("object_name"), "modified_at", "content")
+        touched = [r["part"] for r in incoming.select("part").distinct().collect()]
+        existing = _landing_table(spark, table_dir).where(F.col("part").isin(touched)).select(incoming.columns)
+        latest = F.max(F.struct("modified_at", "content")).alias("v")
+        merged = existing.unionByName(incoming).groupBy("part", "zone", "object_name").agg(latest).select("part", "zone", "object_name", "v.*")
+        merged.write.mode("overwrite").parquet(rows_dir)
+        spark.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("overwrite").parquet(marker_dir)
+    (spark.read.schema(LANDING_TABLE_SCHEMA).parquet(rows_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(table_dir))
+
+
+def _landing_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(LANDING_TABLE_SCHEMA).parquet(table_dir)
+
+
+def streaming_raw_file_landing(spark: SparkSession, source_dir: str, table_dir: str,
+                               checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Store newly landed files, keeping one current version per (zone, object_name).
+
+    See ``merge_landed_files`` and ``landing_part``.  Batches are staged in the
+    checkpoint folder, which belongs to this stream alone.  Returns the stored rows.
+    """
+    # Create the (empty) table once, so every batch and the final read can use it as is.
+    spark.createDataFrame([], LANDING_TABLE_SCHEMA).write.mode("ignore").partitionBy("part").parquet(table_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_landed_files(batch, batch_id, table_dir, join_path(checkpoint_dir, "staged-files"))
 
     _run(_stream(spark, source_dir, LANDING_FILES, max_files_per_trigger).writeStream
-         .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
-    return stored().select("zone", "object_name", "modified_at", "content")
+         .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+    return _landing_table(spark, table_dir).select("zone", "object_name", "modified_at", "content")
