@@ -46,8 +46,10 @@ SOURCES = {
 
 
 def dataset_tags(name: str, df: DataFrame) -> dict:
-    """Tags that follow from a dataset: the domain that owns it, its sources, and confidential if it holds addresses."""
-    return {"owner": name.split("/")[0], "source": SOURCES[name], "data_classification": "confidential" if "email" in df.columns else "internal"}
+    """Tags that follow from a dataset: its sources, the domain that owns it, and confidential if it holds addresses."""
+    sources = ", ".join(SOURCES[name])
+    return {"description": f"{name} made from {sources}", "source_system": sources, "data_owner": name.split("/")[0], "update_frequency": "every run",
+            "data_classification": "confidential" if "email" in df.columns else "internal"}
 
 
 def _written(spark: SparkSession, records: list[dict], with_format: bool = False) -> DataFrame:
