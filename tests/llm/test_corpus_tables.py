@@ -63,6 +63,14 @@ def test_near_copies_match_all_pairs(spark):
     assert {row.doc_id for row in kept.collect()} == {i for i, row in got.items() if row.kept}
 
 
+def test_every_edited_copy_is_linked_to_its_original(spark):
+    original = words(11, 250)  # copies are close to the original, but not to each other
+    texts = [(0, " ".join(original))] + [(1 + i, " ".join(changed(original, i, 4))) for i in range(1000)]
+    texts += [(2000 + i, " ".join(changed(original, 5000 + i, 9))) for i in range(10)]
+    got = {row.doc_id: row.component_id for row in near_copies.near_copies(docs_of(spark, texts), size=5).collect()}
+    assert got == exact_components(texts, 5)
+
+
 def test_near_copies_without_ids_or_rows(spark):
     rows = docs_of(spark, [(None, "a b c d e"), (None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e")])
     assert Counter((r.doc_id, r.component_id, r.kept) for r in near_copies.near_copies(rows).collect()) == {(None, None, True): 2, (1, 1, True): 2}

@@ -3,10 +3,10 @@
 A text's word shingles are hashed once and dealt to bins; the least hash of
 each bin is its signature, and empty bins borrow from bins chosen by a fixed
 random order (optimal densification).  Documents that agree on a band of bins
-share a bucket, where each is paired only with the bucket's centre.  Pairs are
-confirmed on the full shingle sets.  Large groups of copies that drift apart are
-searched further in buckets of two bands at once, which hold closer documents
-only and have several centres each.
+share a bucket, and all pairs that share a bucket are compared on their full
+shingle sets.  Buckets that hold much the same documents are searched as one,
+and large ones are cut into parts that are compared two by two in tasks of
+their own.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidewater.llm import words as W
 from tidewater.llm.tables import small, stored
@@ -24,19 +25,14 @@ from tidewater.operators.graph import components
 
 #: Bands and bins per band: two texts of similarity 0.8 share no bucket once in 300,000 times.
 BANDS, BINS = 32, 5
-#: Pairs of sets over SKETCHED shingles whose signatures agree on less than SKETCH_MARGIN below the threshold, over five deviations, are passed over.
-SKETCHED, SKETCH_MARGIN = 100, 0.16
-#: Pairs of bands that make the narrow buckets.
-BAND_PAIRS = 64
-#: Centres of a bucket in each round; the first round uses the wide buckets, the others the narrow ones.
-CENTRES = (1, 4, 4)
+#: Groups of at most this many documents are compared in one task.
+WHOLE = 64
 
-SIGNED = "n_shingles long, key binary, bands array<long>, sketch binary"
+SIGNED = "n_shingles long, key binary, bands array<long>"
 
 _K = BANDS * BINS
 _RANDOM = np.random.default_rng(7)
 _BORROW = np.argsort(_RANDOM.random((_K, _K)), axis=1)
-_PAIRS = _RANDOM.permutation([(i, j) for i in range(BANDS) for j in range(i)])[:BAND_PAIRS].tolist()
 _BAND_SALT = _RANDOM.integers(1, 1 << 62, BANDS, dtype=np.uint64)
 
 
@@ -72,7 +68,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signed(text: Column, size: int) -> Column:
-    """Struct of a text's set size, a digest of the set, its bucket keys and a short sketch of its signature."""
+    """Struct of a text's set size, a digest of the set and its bucket keys."""
 
     def sign(column: pa.Array) -> pa.Array:
         sets = shingle_sets(column, size)
@@ -82,49 +78,60 @@ def signed(text: Column, size: int) -> Column:
             keys = W.mix(keys ^ signatures[:, :, i])
         has = np.array([len(s) > 0 for s in sets], bool)
         ends = np.cumsum(np.concatenate([[0], has * BANDS])).astype(np.int32)
-        sketch = iter((signatures & np.uint64(255)).astype(np.uint8).reshape(-1, _K))
         return pa.StructArray.from_arrays([
             pa.array([len(s) for s in sets], pa.int64()), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64))), pa.array([next(sketch).tobytes() if h else b"" for h in has], pa.binary()),
-        ], ["n_shingles", "key", "bands", "sketch"])
+            pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64))),
+        ], ["n_shingles", "key", "bands"])
 
     return F.arrow_udf(sign, SIGNED)(text)
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """Share of bins on which two sketches agree, less what chance gives."""
-
-    def share(left: pa.Array, right: pa.Array) -> pa.Array:
-        side = lambda x: np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, _K)
-        return pa.array(((side(left) == side(right)).mean(1) - 1 / 256) / (1 - 1 / 256), pa.float64())
-
-    return F.arrow_udf(share, "double")(a, b)
-
-
-def _common(a: Column, b: Column) -> Column:
-    """Number of shingles that two sets share."""
-
-    def count(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = ((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(left, right))
-        out = []
-        for x, y in pairs:
-            both = np.concatenate([x, y])
-            both.sort()
-            out.append(int((both[1:] == both[:-1]).sum()))
-        return pa.array(out, pa.int64())
+def linking_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets, as few pairs as join all that similar pairs join; no set may be empty."""
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    values, held = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    # Sets are sorted by size, so those not too large to be similar follow each set directly.
+    ends = np.searchsorted(percent * sizes, 100 * sizes, side="right")
+    marked, group, out = np.zeros(len(values), np.uint8), np.arange(len(sets)), []
+    for i, end in enumerate(ends.tolist()):
+        if (group[i + 1:end] == group[i]).all():
+            continue
+        own = held[starts[i]:starts[i + 1]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[held[starts[i + 1]:starts[end]]], starts[i + 1:end] - starts[i + 1], dtype=np.int64)
+        marked[own] = 0
+        for j in (i + 1 + np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[i + 1:end] - common))).tolist():
+            if group[j] != group[i]:
+                out.append((int(order[i]), int(order[j])))
+                group[group == group[j]] = group[i]
+    return out
 
-    return F.arrow_udf(count, "long")(a, b)
 
+def search_groups(members: DataFrame) -> DataFrame:
+    """``doc_id`` and ``task`` such that all documents of a ``bucket`` meet in pairs; members must be stored.
 
-def joined_roots(roots: DataFrame | None, links: DataFrame) -> DataFrame:
-    """Roots after more links; those known so far are carried over to the roots they now belong to."""
-    if roots is None:
-        return components(links)
-    for side in ("a", "b"):
-        links = links.join(roots.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
-    new = components(links)
-    to = new.select(F.col("node").alias("root"), F.col("root").alias("new"))
-    return stored(roots.join(to, "root", "left").select("node", F.coalesce("new", "root").alias("root")).unionByName(new), "component-roots")
+    Buckets take the least hash among their documents, and then among those
+    documents' buckets, as their region.  A region is searched as a whole where
+    that compares fewer pairs than its buckets would one by one.
+    """
+    nearest = members.groupBy("bucket").agg(F.min(F.xxhash64("doc_id")).alias("region"))
+    reached = members.join(nearest, "bucket").groupBy("doc_id").agg(F.min("region").alias("region"))
+    buckets = stored(members.join(reached, "doc_id").groupBy("bucket").agg(F.min("region").alias("region"), F.count("*").cast("double").alias("n")), "bucket-regions")
+    held = members.join(buckets, "bucket").select("region", "doc_id").distinct().groupBy("region").agg(F.count("*").cast("double").alias("held"))
+    whole = stored(held.join(buckets.groupBy("region").agg(F.sum(F.col("n") * F.col("n")).alias("pairs")), "region")
+                   .select("region", (F.col("held") * F.col("held") <= F.col("pairs")).alias("whole")), "whole-regions")
+    group = F.when(F.col("whole"), F.struct(F.lit(True).alias("whole"), F.col("region").alias("of"))).otherwise(F.struct(F.lit(False).alias("whole"), F.col("bucket").alias("of")))
+    named = buckets.join(small(whole), "region").select("bucket", group.alias("group"))
+    groups = stored(members.join(named, "bucket").select("group", "doc_id").distinct(), "search-groups")
+    # With n documents in about sqrt(n) / 2 parts, tasks and their sizes both grow with the square root of the pairs.
+    parts = stored(groups.groupBy("group").agg(F.count("*").alias("n")).select("group", F.when(F.col("n") <= WHOLE, 1).otherwise(F.ceil(F.sqrt("n") / 2)).cast("int").alias("parts")), "search-parts")
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    return groups.join(small(parts), "group").withColumn("part", part).select("doc_id", "group", "part", F.explode(others).alias("other")) \
+        .select("doc_id", F.struct("group", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")).alias("task"))
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -139,50 +146,26 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", "text")
     all_rows = stored(texts.select("doc_id", signed(F.col("text"), size).alias("s")).select("doc_id", "s.*"), "signatures")
     classes = all_rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     classes = stored(classes, "text-classes")
-    firsts = all_rows.select("doc_id", "key", "bands", "sketch").join(classes, ["doc_id", "key"]).dropDuplicates(["doc_id"])
+    firsts = all_rows.select("doc_id", "key", "bands").join(classes, ["doc_id", "key"]).dropDuplicates(["doc_id"])
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "bucket-members")
     found = stored(members.select("doc_id").distinct(), "bucket-documents")
-    sketches = stored(firsts.join(small(found), "doc_id", "left_semi").select("doc_id", "n", "sketch"), "sketches")
     sets = F.arrow_udf(lambda column: pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary()), "binary")
     wanted = texts.join(small(found), "doc_id", "left_semi").select("doc_id", sets(F.col("text")).alias("shingles"))
     wanted = stored(wanted, "shingle-sets").dropDuplicates(["doc_id"])
-    narrow = F.array(*[F.xxhash64(F.get("bands", i), F.get("bands", j)) for i, j in _PAIRS])
-    close = firsts.join(small(found), "doc_id", "left_semi").select("doc_id", F.explode(narrow).alias("bucket"))
-    tried, roots = None, None
-    for turn, count in enumerate(CENTRES):
-        if turn == 1:
-            members = stored(close.join(close.groupBy("bucket").count().where("count > 2").select("bucket"), "bucket"), "bucket-members")
-        rooted = members.withColumn("root", F.col("doc_id"))
-        if roots is not None:
-            rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        # The wide buckets share their centres, which keeps the pairs few; in the narrow ones every bucket has its own.
-        order = lambda i: F.xxhash64("doc_id", "bucket", F.lit(turn), F.lit(i)) if turn else F.xxhash64("doc_id")
-        centres = rooted.groupBy("bucket").agg(*[F.min(F.struct(order(i).alias("order"), "doc_id", "root")).alias(f"c{i}") for i in range(count)])
-        centres = centres.select("bucket", F.array(*[f"c{i}" for i in range(count)]).alias("centres"))
-        others = F.array_distinct(F.transform(F.filter("centres", lambda c: c.root != F.col("root")), lambda c: c.doc_id))
-        pairs = rooted.join(centres, "bucket").select("doc_id", F.explode(others).alias("centre")) \
-            .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "star-pairs")
-        if turn and pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        side = lambda table, name, *columns: table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-        likely = pairs.join(side(sketches, "a", "n", "sketch"), "a").join(side(sketches, "b", "n", "sketch"), "b") \
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
-            .withColumn("agreement", _agreement(F.col("sketch_a"), F.col("sketch_b"))) \
-            .where((F.least("n_a", "n_b") <= SKETCHED) | (F.col("agreement") >= percent / 100 - SKETCH_MARGIN)).select("a", "b", "n_a", "n_b")
-        likely = stored(likely, "likely-pairs")
-        both = likely.join(side(wanted, "a", "shingles"), "a").join(side(wanted, "b", "shingles"), "b") \
-            .withColumn("common", _common(F.col("shingles_a"), F.col("shingles_b")))
-        new = stored(both.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"), "links")
-        if not new.isEmpty():
-            roots = joined_roots(roots, new)
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids = group["doc_id"].combine_chunks()
+        pairs = linking_pairs([np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]], percent)
+        return pa.table({side: ids.take(pa.array([pair[i] for pair in pairs], pa.int64())) for i, side in enumerate("ab")})
+
+    tasks = stored(search_groups(members), "search-tasks")
+    id_type = docs.schema["doc_id"].dataType
+    links = stored(wanted.join(small(tasks), "doc_id").groupBy("task").applyInArrow(compare, StructType([StructField("a", id_type), StructField("b", id_type)])), "links")
+    roots = None if links.isEmpty() else components(links)
     named = classes.select("key", F.col("doc_id").alias("first"), "copies")
     if roots is None:
         named = named.where("copies > 1").withColumn("component", F.col("first"))
