@@ -91,6 +91,13 @@ def test_pseudonyms_keep_format_and_link_equal_values(odd, spark):
         pseudonyms.pseudonymise_documents(odd, b"short")
 
 
+@pytest.mark.parametrize("lead, value", [("apikey=", "hunterhunter"), ("PassWord: ", "correcthorse"), ("key ", "sk-abcdefghijklmnopqrst"), ("key ", "ghp_abcdefghijklmnopqrst")])
+def test_credentials_without_digits_are_replaced(lead, value):
+    # The credentials are made up for this test.
+    text, found = pseudonyms.pseudonymise(f"Use {lead}{value} here", KEY)
+    assert found == 1 and value[-12:] not in text and len(text) == len(f"Use {lead}{value} here")
+
+
 def test_byte_pairs_match_the_public_encoder_and_round_trip(odd):
     ranks = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     held = byte_pairs.BytePairs(ranks)

@@ -33,8 +33,6 @@ _FIND = re.compile(r"""
   | (?P<national_id>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
   | (?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w)|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?!\w))
 """, re.X)
-#: Every value holds a digit or @, or follows one of these words; only the text around those is searched.
-_TRIGGER, _NAMES, _AROUND = re.compile("[0-9@]+"), ("password", "Password", "PASSWORD", "secret", "Secret", "SECRET", "token", "Token", "TOKEN", "api_key", "API_KEY"), 160
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
 _ALPHABET_OF = {letter: alphabet for alphabet in _ALPHABETS for letter in alphabet}
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -168,25 +166,12 @@ _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal data permuted, and how many values were found."""
-    places = [match.span() for match in _TRIGGER.finditer(text)]
-    for name in _NAMES:
-        at = text.find(name)
-        while at >= 0:
-            places.append((at, at + len(name)))
-            at = text.find(name, at + 1)
-    windows: list[list[int]] = []
-    for start, end in sorted(places):
-        if windows and start - _AROUND <= windows[-1][1]:
-            windows[-1][1] = max(windows[-1][1], end + _AROUND)
-        else:
-            windows.append([max(0, start - _AROUND), end + _AROUND])
     out, done, found = [], 0, 0
-    for start, end in windows:
-        for match in _FIND.finditer(text, start, end):
-            new = _REPLACE[match.lastgroup](match.group(), key)
-            if new is not None:
-                out += text[done:match.start()], new
-                done, found = match.end(), found + 1
+    for match in _FIND.finditer(text):
+        new = _REPLACE[match.lastgroup](match.group(), key)
+        if new is not None:
+            out += text[done:match.start()], new
+            done, found = match.end(), found + 1
     return "".join([*out, text[done:]]), found
 
 
