@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import benchmark_leaks, byte_pairs, capture_archive, html_text, line_rules, near_copies, neighbour_vote, pseudonyms, shards, toxic_spans
+from tidewater.llm import benchmark_leaks, byte_pairs, capture_archive, exact_copies, fill_middle, html_text, line_rules, near_copies, neighbour_vote, pseudonyms, shards, toxic_spans
 from tidewater.llm.tables import read_table
 from tidewater.session import new_work_dir
 
@@ -79,3 +79,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every web page, then read the captures back through the index."""
     return capture_archive.archive_round_trip(spark, read_table(spark, tables_dir, "pages"), new_work_dir(spark, "web-archive"))
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts of every document for fill-in-the-middle training, with digests of the example and of the text restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and the one that stays."""
+    return exact_copies.exact_copies(read_table(spark, tables_dir, "documents"))
