@@ -6,8 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.llm import benchmark_leaks, capture_archive, near_copies, shards
+from tidewater.llm import benchmark_leaks, capture_archive, near_copies, shards, tables
 from tidewater.session import new_work_dir
 
 DOCS = "doc_id long, text string, shard string, row int, n int"
@@ -63,12 +64,32 @@ def test_near_copies_match_all_pairs(spark):
     assert {row.doc_id for row in kept.collect()} == {i for i, row in got.items() if row.kept}
 
 
-def test_every_edited_copy_is_linked_to_its_original(spark):
+def planned_comparisons(tasks):
+    """Pairs with different labels that meet in search tasks."""
+    total = 0
+    for task in tasks.groupBy("task", "part", "label").count().groupBy("task").agg(F.collect_list(F.struct("part", "label", "count")).alias("held")).collect():
+        sides = [[row for row in task.held if row.part == part] for part in (task.task.one, task.task.two)]
+        pairs = sum(a["count"] * b["count"] for a in sides[0] for b in sides[1] if a.label != b.label)
+        total += pairs if task.task.one != task.task.two else pairs // 2
+    return total
+
+
+def test_every_edited_copy_is_linked_to_its_original(spark, monkeypatch):
+    tasks = []
+
+    def stored(df, label):
+        out = tables.stored(df, label)
+        if label == "search-tasks":
+            tasks.append(out)
+        return out
+
+    monkeypatch.setattr(near_copies, "stored", stored)
     original = words(11, 250)  # copies are close to the original, but not to each other
     texts = [(0, " ".join(original))] + [(1 + i, " ".join(changed(original, i, 4))) for i in range(1000)]
     texts += [(2000 + i, " ".join(changed(original, 5000 + i, 9))) for i in range(10)]
     got = {row.doc_id: row.component_id for row in near_copies.near_copies(docs_of(spark, texts), size=5).collect()}
     assert got == exact_components(texts, 5)
+    assert 0 < sum(map(planned_comparisons, tasks)) < len(texts) ** 2 / 2 / 10
 
 
 def test_near_copies_without_ids_or_rows(spark):
