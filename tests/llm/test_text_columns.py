@@ -1,6 +1,7 @@
 """Operators that judge, change or encode each text on its own."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -72,6 +73,13 @@ def test_permutation_is_one_to_one():
         assert sorted(pseudonyms.permute(i, size, KEY, "x") for i in range(size)) == list(range(size))
 
 
+def test_no_part_of_a_long_secret_survives():
+    secret = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=400))  # made up for the test
+    hidden = pseudonyms.pseudonymise(f"token={secret}", KEY)[0].removeprefix("token=")
+    same = "".join("x" if a == b else " " for a, b in zip(secret, hidden))
+    assert len(hidden) == 400 and same.count("x") < 50 and max(map(len, same.split())) < 6
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(odd, spark):
     # All values are invented.
     values = ["4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00", "+1 (555) 010-7788", "10.20.130.240", "jane.doe@mail.example.com", "1999-12-31", "123-45-6789", "0123456789abcdef" * 2]

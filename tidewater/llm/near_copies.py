@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidewater.llm import words as W
-from tidewater.llm.tables import small, stored
+from tidewater.llm.tables import columns, small, stored
 from tidewater.operators.graph import components
 
 #: Bands and bins per band: two texts of similarity 0.8 share no bucket once in 300,000 times.
@@ -243,4 +243,4 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of every component, with all its columns."""
     dropped = stored(near_copies(docs, size, percent).where("NOT kept").select("doc_id"), "dropped-copies")
-    return docs.join(small(dropped), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(dropped), "doc_id", "left_anti").select(columns(docs))

@@ -9,6 +9,7 @@ their length and layout.
 
 from __future__ import annotations
 
+import hashlib
 import hmac
 import re
 from collections.abc import Callable
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import columns
+
 ROUNDS = 10
 KINDS = ("secret", "email", "iban", "date", "ip", "card", "national_id", "phone")
 
@@ -38,6 +41,12 @@ _ALPHABET_OF = {letter: alphabet for alphabet in _ALPHABETS for letter in alphab
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
+def keyed_bytes(key: bytes, text: str, n: int) -> bytes:
+    """n bytes that look random without the key; a short value's bytes come from one HMAC, more from SHAKE-256 over it."""
+    seed = hmac.digest(key, text.encode(), "sha256")
+    return seed[:n] if n <= len(seed) else hashlib.shake_256(seed).digest(n)
+
+
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of 0 to size - 1: a Feistel network, walked until it lands in range."""
     if size < 2:
@@ -48,7 +57,7 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
         left, right = divmod(value, right_size)
         for turn in range(ROUNDS):
             given = right if turn % 2 == 0 else left
-            mixed = int.from_bytes(hmac.digest(key, f"{kind} {size} {turn} {given}".encode(), "sha256")[:16 + size.bit_length() // 8], "big")
+            mixed = int.from_bytes(keyed_bytes(key, f"{kind} {size} {turn} {given}", 16 + size.bit_length() // 8), "big")
             if turn % 2 == 0:
                 left = (left + mixed) % left_size
             else:
@@ -194,7 +203,6 @@ def pseudonymise_documents(docs: DataFrame, key: bytes, text: str = "text", coun
     dates) are left as they are.  ``count`` names a column for the number of
     values replaced; it takes the place of one of that name.
     """
-    held = F.struct(*[docs[c] for c in docs.columns])
-    both = docs.select(held.alias("row"), pseudonyms(docs[text], key).alias("new"))
-    columns = [F.col("new.text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != count]
-    return both.select(*columns, *([F.col("new.n_found").alias(count)] if count else []))
+    both = docs.select(F.struct(*columns(docs)).alias("row"), pseudonyms(docs[text], key).alias("new"))
+    kept = [F.col("new.text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != count]
+    return both.select(*kept, *([F.col("new.n_found").alias(count)] if count else []))
