@@ -4,11 +4,12 @@ import base64
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import benchmark_leaks, capture_archive, near_copies, shards, tables
+from tidewater.llm import benchmark_leaks, capture_archive, near_copies, pseudonyms, shards, tables
 from tidewater.session import new_work_dir
 
 DOCS = "doc_id long, text string, shard string, row int, n int"
@@ -102,14 +103,32 @@ def test_leaks_are_found_despite_replaced_words(spark):
     item, other = words(7, 40), words(8, 30)
     fifth = [f"no{i}" if i % 5 == 0 else word for i, word in enumerate(item)]
     texts = [(1, " ".join(words(1, 300) + item + words(2, 50))), (2, "\n".join(words(3, 20) + fifth)), (3, " ".join(item[:20] + words(4, 90))), (4, " ".join(words(5, 400))),
-             (5, None), (6, ""), (None, " ".join(item)), (8, " ".join(other).upper())]
-    items = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other)), (2, None), (3, "too short"), (None, " ".join(item)), (0, " ".join(item))], "item_id long, text string")
+             (5, None), (6, ""), (None, " ".join(item)), (8, " ".join(other).upper()), (9, "here Four words in place too")]
+    items = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other)), (2, None), (3, "too short"), (4, "four words in place"), (None, " ".join(item)), (0, " ".join(item))], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.place, round(r.overlap, 2)) for r in benchmark_leaks.find_leaks(docs_of(spark, texts), items).collect()}
-    assert found == {(1, 0): (300, 1.0), (2, 0): (20, 0.8), (8, 1): (0, 1.0)}
-    assert {r.doc_id for r in benchmark_leaks.drop_leaks(docs_of(spark, texts), items).collect()} == {3, 4, 5, 6, None}
+    assert found == {(1, 0): (300, 1.0), (2, 0): (20, 0.8), (3, 0): (0, 0.5), (8, 1): (0, 1.0), (9, 4): (1, 1.0)}
+    assert {r.doc_id for r in benchmark_leaks.drop_leaks(docs_of(spark, texts), items).collect()} == {4, 5, 6, None}
     assert benchmark_leaks.find_leaks(docs_of(spark, texts), items.limit(0)).isEmpty()
 
 
+def test_quotes_with_replaced_words_are_found(spark):
+    item, short = words(21, 60), words(22, 10)
+    quotes = [(n, quoted, pair) for n, quoted in ((10, short), (13, item[20:33])) for pair in combinations(range(n), 2)]
+    texts = [(i, " ".join(["before"] * 5 + [f"no{k}" if k in pair else word for k, word in enumerate(quoted)] + ["after"] * 5)) for i, (_, quoted, pair) in enumerate(quotes)]
+    items = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(short))], "item_id long, text string")
+    found = {r.doc_id for r in benchmark_leaks.find_leaks(docs_of(spark, texts), items).collect()}
+    recall = {n: sum(i in found for i, quote in enumerate(quotes) if quote[0] == n) / sum(quote[0] == n for quote in quotes) for n in (10, 13)}
+    assert recall[10] > 0.95 and recall[13] == 1
+
+
+def test_rows_keep_columns_with_dots(spark):
+    rows = spark.createDataFrame([(1, "a b c d e", 7), (2, "a b c d e", 8), (3, "some benchmark item here", 9)], "doc_id long, text string, `a.b` int")
+    assert sorted(r["a.b"] for r in near_copies.drop_near_copies(rows).collect()) == [7, 9]
+    items = spark.createDataFrame([(1, "benchmark item here")], "item_id long, text string")
+    assert sorted(r["a.b"] for r in benchmark_leaks.drop_leaks(rows, items).collect()) == [7, 8]
+    assert sorted(r["a.b"] for r in pseudonyms.pseudonymise_documents(rows, b"a key for the tests").collect()) == [7, 8, 9]
+
+
 def test_leak_search_runs_no_python(spark, capsys):
     benchmark_leaks.find_leaks(docs_of(spark, [(1, "a")]), spark.createDataFrame([(1, "b")], "item_id long, text string")).explain()
     assert "Python" not in capsys.readouterr().out
