@@ -20,6 +20,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import small_batches
+from tidewater.llm.worker import kept
+
 #: Splits a text into the words that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct runs held by a Python worker; the table is emptied beyond it.
@@ -181,16 +184,9 @@ def _runs(text: str) -> list[str]:
     return _CUT.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
 
-_HELD: dict[bytes, BytePairs] = {}
-
-
 def _pairs_of(ranks: bytes) -> BytePairs:
     """The worker's encoder for a rank file, made once."""
-    key = hashlib.sha256(ranks).digest()
-    if key not in _HELD:
-        _HELD.clear()
-        _HELD[key] = BytePairs(ranks)
-    return _HELD[key]
+    return kept(("byte pairs", hashlib.sha256(ranks).digest()), lambda: BytePairs(ranks))
 
 
 def encoding(text: Column, ranks: bytes) -> Column:
@@ -217,4 +213,4 @@ def encode_documents(docs: DataFrame, ranks: bytes, text: str = "text") -> DataF
     Repeated rows are encoded alike, other columns are left out, and an empty
     table gives an empty one.
     """
-    return docs.select("doc_id", encoding(F.col(text), ranks).alias("e")).select("doc_id", "e.*")
+    return small_batches(docs).select("doc_id", encoding(F.col(text), ranks).alias("e")).select("doc_id", "e.*")

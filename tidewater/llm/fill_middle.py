@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
+from tidewater.llm.tables import small_batches
 
 #: Markers before the prefix, the suffix and the middle.
 MARKERS = {"prefix": "<P>", "suffix": "<S>", "middle": "<M>"}
@@ -126,7 +127,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
     """
     drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     number = lambda i: F.conv(F.substring("drawn", 8 * i + 1, 8), 16, 10).cast("long")
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), drawn.alias("drawn")).withColumn("n", F.char_length("text").cast("long"))
+    text = small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), drawn.alias("drawn")).withColumn("n", F.char_length("text").cast("long"))
     ends = [number(i) % (F.col("n") + 1) for i in (0, 1)]
     marked = F.lit(False)
     for marker in MARKERS.values():

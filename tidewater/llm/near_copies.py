@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidewater.llm import words as W
-from tidewater.llm.tables import columns, small, stored
+from tidewater.llm.tables import columns, small, small_batches, stored
+from tidewater.llm.worker import drop_kept
 from tidewater.operators.graph import components
 
 #: Bands and bins per band: two texts of similarity 0.8 share no bucket once in 300,000 times.
@@ -76,6 +77,7 @@ def signed(text: Column, size: int) -> Column:
     """Struct of a text's set size, a digest of the set and its bucket keys."""
 
     def sign(column: pa.Array) -> pa.Array:
+        drop_kept()
         sets = shingle_sets(column, size)
         signatures = np.array([signature(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, BINS)
         keys = np.broadcast_to(_BAND_SALT, signatures.shape[:2]).copy()
@@ -200,7 +202,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Rows without an id stay alone, have no component and are kept.  Repeated
     rows get equal results; other columns are left out.
     """
-    texts = docs.select("doc_id", "text")
+    texts = small_batches(docs).select("doc_id", "text")
     all_rows = stored(texts.select("doc_id", signed(F.col("text"), size).alias("s")).select("doc_id", "s.*"), "signatures")
     classes = all_rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
-from tidewater.llm.tables import fold, labelled_sample
+from tidewater.llm.tables import fold, labelled_sample, small_batches
+from tidewater.llm.worker import drop_kept
 
 #: Labelled documents at most, dimensions of the vectors, and voters per document.
 SAMPLE_ROWS, DIMENSIONS, VOTERS = 4000, 32, 15
@@ -97,13 +98,18 @@ class Neighbours:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, rows: int = SAMPLE_ROWS) -> Neighbours:
     """Learn from a bounded sample of the labelled documents outside the held-out fold."""
-    sample = labelled_sample(docs, labels, "quality", rows, folds, held_out)
+    sample = labelled_sample(small_batches(docs), labels, "quality", rows, folds, held_out)
     return Neighbours.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
 def quality(text: Column, model: Neighbours) -> Column:
     """Score of a text from 0 to 1; null and empty texts score like texts without terms."""
-    return F.arrow_udf(lambda column: pa.array(model.scores(bags(column)), pa.float64()), "double")(text)
+
+    def score(column: pa.Array) -> pa.Array:
+        drop_kept()
+        return pa.array(model.scores(bags(column)), pa.float64())
+
+    return F.arrow_udf(score, "double")(text)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import columns
+from tidewater.llm.tables import columns, small_batches
 
 ROUNDS = 10
 KINDS = ("secret", "email", "iban", "date", "ip", "card", "national_id", "phone")
@@ -203,6 +203,6 @@ def pseudonymise_documents(docs: DataFrame, key: bytes, text: str = "text", coun
     dates) are left as they are.  ``count`` names a column for the number of
     values replaced; it takes the place of one of that name.
     """
-    both = docs.select(F.struct(*columns(docs)).alias("row"), pseudonyms(docs[text], key).alias("new"))
+    both = small_batches(docs).select(F.struct(*columns(docs)).alias("row"), pseudonyms(docs[text], key).alias("new"))
     kept = [F.col("new.text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != count]
     return both.select(*kept, *([F.col("new.n_found").alias(count)] if count else []))

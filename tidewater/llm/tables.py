@@ -10,6 +10,9 @@ from tidewater.session import new_work_dir
 
 #: A narrow table of at most this many rows may be broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Texts that a Python worker gets at once.
+BATCH_ROWS = 1000
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Longer texts are never part of a training sample, so that a sample fits the driver.
 SAMPLE_TEXT_BYTES = 1 << 16
 
@@ -27,6 +30,18 @@ def small(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """The same table; from now on its session hands Python workers at most BATCH_ROWS rows at once.
+
+    Spark's default of 10,000 texts at once fills a worker's memory many times
+    over, as every step on the way makes copies.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_CONF)) <= BATCH_ROWS:
+        conf.set(BATCH_CONF, str(BATCH_ROWS))
+    return docs
+
+
 def columns(df: DataFrame) -> list[Column]:
     """All columns of a table, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
