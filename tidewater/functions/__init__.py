@@ -7,7 +7,6 @@ from tidewater.functions.columns import (
     floored_days,
     lookup,
     mask_text,
-    money_avg,
     exact_amount,
     is_json_object,
     money_sum,
@@ -20,6 +19,6 @@ from tidewater.functions.columns import (
 
 __all__ = [
     "band_above", "band_at_most", "band_below", "floored_days", "lookup", "mask_text",
-    "exact_amount", "is_json_object", "money_avg", "money_sum", "nan_to_null", "ntz_literal", "title_case", "wall_clock_micros",
+    "exact_amount", "is_json_object", "money_sum", "nan_to_null", "ntz_literal", "title_case", "wall_clock_micros",
     "year_month",
 ]

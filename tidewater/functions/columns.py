@@ -130,20 +130,18 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(exact_amount(c)).cast("double")
 
 
-def money_avg(c: Column | str) -> Column:
-    """Mean of the non-null values, derived from the exact ``money_sum``."""
-    return F.try_divide(money_sum(c), F.count(_col(c)).cast("double"))
-
-
 def is_json_object(c: Column | str) -> Column:
     """Whether a text is exactly one complete JSON object, white space around it aside.
 
-    The text is read as the first of two array items: anything left open or
-    left over breaks the array or changes its length.
+    The text is read as the first and as the last of two array items: anything
+    left open or left over breaks one of the arrays or changes its length.
+    Spark's parser also takes single quotes around names and values; JSON doesn't.
     """
     c = _col(c)
-    items = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]")))
-    return F.coalesce(F.json_object_keys(c).isNotNull() & (items == 2), F.lit(False))
+    first = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]")))
+    last = F.json_array_length(F.concat(F.lit("[0,"), c, F.lit("]")))
+    outside_strings = F.regexp_replace(c, r'"(?:[^"\\]++|\\.)*+"', "")
+    return F.coalesce(F.json_object_keys(c).isNotNull() & (first == 2) & (last == 2) & ~F.contains(outside_strings, F.lit("'")), F.lit(False))
 
 
 HEX_DIGITS = "0123456789abcdef"

@@ -12,11 +12,14 @@ lake under the session's shared folder and first build what they need.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import ntz_literal
 from tidewater.operators import access, catalog, customers, forecasts, insights, lineage, policy, process, quality
-from tidewater.plans import sql, stages
+from tidewater.plans import refresh, sql, stages
 from tidewater.schemas import CRM_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 from tidewater.session import new_work_dir
 from tidewater.sources import landing, text_records
@@ -421,6 +424,18 @@ def lake_rebuild_and_govern(spark: SparkSession, tables_dir: str, lake_root: str
     return stages.dataset_states(lake)
 
 
+MONTHLY_CUTOFF = datetime(2026, 9, 1)
+
+
+def monthly_lake_refresh(spark: SparkSession, tables_dir: str, cutoff: datetime = MONTHLY_CUTOFF, lake_root: str | None = None) -> DataFrame:
+    """Load the transactions that landed before a time, then all later ones, which rewrite only the months they touch."""
+    lake, products = _lake(spark, lake_root), read_source(spark, tables_dir, "inventory_products")
+    landed = read_source(spark, tables_dir, "pos_transactions")
+    refresh.refresh_months(lake, landed.where(F.col("loaded_at") < ntz_literal(cutoff)), products, f"before-{cutoff:%Y%m%dT%H%M%S}")
+    touched = refresh.refresh_months(lake, landed.where(F.col("loaded_at") >= ntz_literal(cutoff)), products, f"from-{cutoff:%Y%m%dT%H%M%S}", since=cutoff)
+    return refresh.month_states(lake, touched)
+
+
 def insights_report(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Row counts of the eight analyses over the access zone; a new lake stores just its three tables."""
     return stages.insights_report(_stored_lake(spark, tables_dir, lake_root, ACCESS_OBJECTS))

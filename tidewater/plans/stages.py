@@ -226,7 +226,7 @@ def governance_outputs(spark: SparkSession, metadata: DataFrame, edges: DataFram
         "quality_report": report,
         "quality_pass_rate": quality.quality_pass_rate(report),
         "failed_checks": quality.failed_checks(report),
-        "policy_zones": policy.policy_zones(spark),
+        "policy_zones": policy.governed_zones(policy.policy_zones(spark), metadata),
         "policy_grants": policy.policy_grants(spark),
         "policy_classifications": policy.policy_classifications(spark),
         "policy_role_members": policy.policy_role_members(spark),

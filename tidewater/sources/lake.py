@@ -133,19 +133,40 @@ class Lake:
         else:
             writer.parquet(target)
         rows = int(observation.get["rows"])
-        record = {
-            "record_id": new_id(),
-            "source_bucket": zone,
-            "object_name": object_name,
-            "format": fmt,
-            "rows": rows,
-            "columns": list(df.columns),
-            "column_types": {f.name: f.dataType.simpleString() for f in df.schema.fields},
-            "tags": {str(k): _tag_text(v) for k, v in dict(tags or {}).items()},
-        }
+        record = _dataset_record(zone, object_name, fmt, rows, df, tags)
         self._append_metadata(record)
         return record
 
+    def replace_partitions(self, rows: DataFrame, zone: str, object_name: str, by: str, run: str,
+                           tags: Mapping[str, str] | None = None) -> None:
+        """Replace the Parquet partitions that ``rows`` belong to; the files of all others stay as they are.
+
+        ``rows`` may be made from the dataset itself: they are staged whole
+        before anything is replaced.  ``run`` names the load.  A load that
+        stopped while it replaced partitions finishes from its staged rows when
+        it is called again, and one that had finished changes nothing.
+        """
+        staging = self.path(METADATA_ZONE, f"staging/{object_name}/{run}")
+        staged, state = join_path(staging, "rows"), join_path(staging, "state")
+        states = read_or_empty(self.spark, state, T.StructType([T.StructField("state", T.StringType())]))
+        reached = {row.state for row in states.distinct().collect()}
+        if "replaced" in reached:
+            return
+
+        def note(what: str) -> None:
+            self.spark.createDataFrame([(what,)], "state string").write.mode("append").parquet(state)
+
+        if "staged" not in reached:
+            rows.write.mode("overwrite").parquet(staged)
+            note("staged")
+        target = self.path(zone, object_name)
+        held = self.spark.read.schema(rows.schema).parquet(staged)
+        # Rows of a partition come together in as few files as their size allows.
+        held.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(target)
+        self._append_metadata(_dataset_record(zone, object_name, "parquet", self.read(zone, object_name, "parquet", rows.schema).count(), rows, tags))
+        note("replaced")
+        self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(staged)
+
     def read(self, zone: str, object_name: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a dataset; CSV needs a declared schema (no inference)."""
         fmt = fmt.lower()
@@ -203,6 +224,19 @@ class Lake:
                 .select("path", "length"))
 
 
+def _dataset_record(zone: str, object_name: str, fmt: str, rows: int, df: DataFrame, tags: Mapping[str, str] | None) -> dict:
+    return {
+        "record_id": new_id(),
+        "source_bucket": zone,
+        "object_name": object_name,
+        "format": fmt,
+        "rows": rows,
+        "columns": list(df.columns),
+        "column_types": {f.name: f.dataType.simpleString() for f in df.schema.fields},
+        "tags": {str(k): _tag_text(v) for k, v in dict(tags or {}).items()},
+    }
+
+
 def _tag_text(value) -> str:
     if isinstance(value, (list, tuple, dict)):
         return json.dumps(value)
