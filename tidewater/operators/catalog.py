@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import is_json_object, ntz_literal
-from tidewater.operators.lineage import reached
+from tidewater.operators.graph import longest_paths, reached, strong_components
+from tidewater.sources.tables import stored
 
 UNKNOWN = "unknown"
 RETENTION_AS_OF = datetime(2027, 1, 1)
@@ -85,6 +86,33 @@ def retention_expiry(catalog: DataFrame, zones: DataFrame, as_of: datetime = RET
         "expired", F.col("expires_at").isNotNull() & (F.col("expires_at") <= ntz_literal(as_of)))
 
 
+def retention_delete_order(expiry: DataFrame, edges: DataFrame) -> DataFrame:
+    """Expired datasets that nothing live derives from, with the step at which each can go.
+
+    ``expiry`` holds ``retention_expiry`` rows, ``edges`` current lineage edges.
+    After any step no remaining dataset derives from a deleted one.  Datasets that
+    derive from each other share a step.  Nothing is deleted here.
+    """
+    node = lambda bucket, name: F.struct(F.col(bucket).alias("bucket"), F.col(name).alias("object"))
+    datasets = stored(expiry.select(node("source_bucket", "object_name").alias("node"), "expires_at", "expired"), "dataset-expiry")
+    known = edges.where("source_bucket IS NOT NULL AND source_object IS NOT NULL")
+    known = stored(known.select(node("source_bucket", "source_object").alias("near"), node("target_bucket", "target_object").alias("far")), "lineage-graph")
+    live = datasets.where("NOT expired").select("node", F.lit(0).alias("mark"))
+    needed = stored(reached(known.select(F.col("far").alias("near"), F.col("near").alias("far")), live).select("node").unionByName(live.select("node")).distinct(), "needed-datasets")
+    listed = stored(datasets.where("expired").join(needed, "node", "left_anti"), "deletable-datasets")
+    for side in ("near", "far"):
+        known = known.join(needed.withColumnRenamed("node", side), side, "left_anti")
+    known = stored(known, "deletable-graph")
+    cycles = strong_components(known)
+    group = lambda df, name: df.join(cycles.select(F.col("node").alias(name), "root"), name, "left").withColumn(name, F.coalesce("root", name)).drop("root")
+    # A group counts one step if it holds a dataset of the catalogue, whatever else it holds.
+    weighted = listed.select("node", F.lit(1).alias("weight")).unionByName(known.select(F.explode(F.array("near", "far")).alias("node"), F.lit(0).alias("weight")))
+    steps = longest_paths(group(group(known, "near"), "far").where("near <> far"), group(weighted, "node").groupBy("node").agg(F.max("weight").alias("weight")))
+    grouped = listed.join(cycles, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    return grouped.join(steps.withColumnRenamed("node", "group"), "group").select(
+        F.col("node.bucket").alias("source_bucket"), F.col("node.object").alias("object_name"), "expires_at", F.col("steps").cast("int").alias("delete_step"))
+
+
 METADATA_CATALOG_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY source_bucket, object_name

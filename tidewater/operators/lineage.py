@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import stored
+from tidewater.operators.graph import reached
 
 NODE_COLUMNS = ["source_bucket", "source_object", "target_bucket", "target_object"]
 
@@ -32,28 +32,6 @@ def current_edges(edges: DataFrame) -> DataFrame:
                     F.col("e.transformation").alias("transformation"), "times_logged"))
 
 
-def reached(edges: DataFrame, seeds: DataFrame, max_distance: int | None = None) -> DataFrame:
-    """Every node that a seed leads to, with the fewest edges to it: ``node``, ``mark``, ``distance``.
-
-    ``edges`` has the columns ``near`` and ``far``, seeds ``node`` and ``mark``.
-    A seed itself counts only when a cycle leads back to it.  Each (node, mark)
-    is walked from once, so cycles end, and each hop stores its new nodes only.
-    """
-    edges = stored(edges.select("near", "far").distinct(), "graph-edges")
-    frontier, found, distance = stored(seeds.select("node", "mark").distinct(), "graph-seeds"), None, 0
-    while max_distance is None or distance < max_distance:
-        distance += 1
-        following = edges.join(frontier.withColumnRenamed("node", "near"), "near").select(F.col("far").alias("node"), "mark").distinct()
-        if found is not None:
-            following = following.join(found, ["node", "mark"], "left_anti")
-        frontier = stored(following, "graph-nodes")
-        if frontier.isEmpty():
-            break
-        new = frontier.withColumn("distance", F.lit(distance))
-        found = new if found is None else found.unionByName(new)
-    return frontier.where("false").withColumn("distance", F.lit(0)) if found is None else found
-
-
 def _walk(graph: DataFrame, bucket: str, obj: str, upstream: bool, max_depth: int | None) -> DataFrame:
     source, target = F.struct(F.col("source_bucket").alias("bucket"), F.col("source_object").alias("object")), \
         F.struct(F.col("target_bucket").alias("bucket"), F.col("target_object").alias("object"))

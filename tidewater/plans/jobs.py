@@ -22,7 +22,7 @@ from tidewater.operators import access, catalog, customers, forecasts, insights,
 from tidewater.plans import refresh, sql, stages
 from tidewater.schemas import CRM_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 from tidewater.session import new_work_dir
-from tidewater.sources import landing, text_records
+from tidewater.sources import discovery, landing, text_records
 from tidewater.sources.lake import ACCESS_ZONE, METADATA_ZONE, PROCESS_ZONE, RAW_ZONE, Lake
 from tidewater.sources.tables import read_source
 
@@ -252,6 +252,12 @@ def retention_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.retention_expiry(metadata_catalog(spark, tables_dir), policy.policy_zones(spark))
 
 
+def retention_delete_order(spark: SparkSession, tables_dir: str, as_of: datetime = catalog.RETENTION_AS_OF) -> DataFrame:
+    """Expired datasets that no live dataset derives from, in an order that is safe to delete them in."""
+    expiry = catalog.retention_expiry(metadata_catalog(spark, tables_dir), policy.policy_zones(spark), as_of)
+    return catalog.retention_delete_order(expiry, lineage_current_edges(spark, tables_dir))
+
+
 def lineage_current_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current lineage edges."""
     return lineage.current_edges(read_source(spark, tables_dir, "lineage_edges"))
@@ -356,6 +362,12 @@ def crm_csv_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = N
                          CRM_CSV_COLUMNS, "crm")
 
 
+def csv_dataset_discovery(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Datasets, columns and types of landed CSV files of any layout; each dataset is stored as a typed table."""
+    files = landing.files_under(landing.current_files(_landed(spark, tables_dir)), "/lake/raw-ingestion-zone/", ".csv")
+    return discovery.discover_csv(_lake(spark, lake_root), files).drop("dataset")
+
+
 def governance_json_records(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Landed JSON-lines metadata records; skipped lines are counted per file and stored."""
     lake = _lake(spark, lake_root)
