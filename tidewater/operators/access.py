@@ -94,6 +94,15 @@ def customer_spend(transactions: DataFrame) -> DataFrame:
                  F.max("transaction_date").alias("last_purchase_date")))
 
 
+def with_rfm_scores(spend: DataFrame, recency_bands=RECENCY_BANDS, frequency_bands=FREQUENCY_BANDS, monetary_bands=MONETARY_BANDS) -> DataFrame:
+    """Add the three scores and the segment they form, from days since the last purchase, transactions and spend."""
+    return spend.withColumns({
+        "recency_score": band_at_most("days_since_last_purchase", recency_bands, RECENCY_OTHERWISE),
+        "frequency_score": band_above("transaction_count", frequency_bands, FREQUENCY_OTHERWISE),
+        "monetary_score": band_above("total_spend", monetary_bands, MONETARY_OTHERWISE),
+    }).withColumn("rfm_segment", F.concat_ws("_", "recency_score", "frequency_score", "monetary_score"))
+
+
 def customer_summary(transactions: DataFrame, customers: DataFrame,
                      as_of: datetime = RECENCY_AS_OF,
                      recency_bands=RECENCY_BANDS, frequency_bands=FREQUENCY_BANDS,
@@ -109,16 +118,7 @@ def customer_summary(transactions: DataFrame, customers: DataFrame,
     profile = customers.select("customer_id", "first_name", "last_name", "email", "country",
                                "region", "customer_segment")
     out = spend.join(profile, on="customer_id", how="left")
-    recency = band_at_most("days_since_last_purchase", recency_bands, RECENCY_OTHERWISE)
-    frequency = band_above("transaction_count", frequency_bands, FREQUENCY_OTHERWISE)
-    monetary = band_above("total_spend", monetary_bands, MONETARY_OTHERWISE)
-    out = out.withColumns({
-        "recency_score": recency,
-        "frequency_score": frequency,
-        "monetary_score": monetary,
-    })
-    return out.withColumn("rfm_segment", F.concat_ws("_", "recency_score", "frequency_score",
-                                                      "monetary_score")).select(
+    return with_rfm_scores(out, recency_bands, frequency_bands, monetary_bands).select(
         "customer_id", "transaction_count", "total_spend", "average_spend", "min_spend",
         "max_spend", "first_purchase_date", "last_purchase_date", "days_since_last_purchase",
         "first_name", "last_name", "email", "country", "region", "customer_segment",

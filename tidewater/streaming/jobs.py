@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions import exact_amount, year_month
-from tidewater.operators import process
+from tidewater.functions import exact_amount, floored_days, year_month
+from tidewater.operators import access, process
 from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
 from tidewater.session import join_path
 from tidewater.sources import landing
-from tidewater.sources.lake import read_or_empty
+from tidewater.sources.lake import ACCESS_ZONE, Lake, read_or_empty
 
+#: Totals of every customer that a stream keeps, and the parts they are stored in.
+CUSTOMER_TOTALS, CUSTOMER_PARTS = "streams/customer_totals.parquet", 256
 #: Partitions for landed files without a date folder.
 LANDING_BUCKETS = 64
 LANDING_TABLE_SCHEMA = "zone string, object_name string, modified_at timestamp_ntz, content binary, part string"
@@ -96,6 +100,54 @@ def streaming_sales_by_category(spark: SparkSession, source_dir: str, products:
     return spark.read.parquet(sink_dir)
 
 
+def merge_customers(batch: DataFrame, lake: Lake, run: str) -> None:
+    """Put customers' new totals in the place of their old ones; only the parts that hold them are written."""
+    changed = batch.withColumn("part", F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_PARTS)).cast("string"))
+    parts = [row.part for row in changed.select("part").distinct().collect()]
+    held = _customer_table(lake).where(F.col("part").isin(parts))
+    columns = [name for name in changed.columns if name not in ("customer_id", "part")]
+    both = held.select("customer_id", "part", *columns, F.lit(0).alias("turn")).unionByName(changed.withColumn("turn", F.lit(1)))
+    latest = both.groupBy("customer_id", "part").agg(F.max_by(F.struct(*columns), "turn").alias("t"))
+    lake.replace_partitions(latest.select("customer_id", "t.*", "part"), ACCESS_ZONE, CUSTOMER_TOTALS, "part", run)
+
+
+def _customer_table(lake: Lake) -> DataFrame:
+    return read_or_empty(lake.spark, lake.path(ACCESS_ZONE, CUSTOMER_TOTALS), T.StructType.fromDDL(
+        "customer_id string, transaction_count bigint, spend decimal(38,10), last_purchase_date timestamp_ntz, part string"))
+
+
+def current_customer_scores(lake: Lake) -> DataFrame:
+    """Recency, frequency and monetary scores of every customer, as of the latest sale of all.
+
+    Days are counted when the scores are read, so a customer who stops buying
+    falls to a lower recency as others buy, and no stored row has to change for it.
+    """
+    table = _customer_table(lake)
+    clock = table.agg(F.max("last_purchase_date")).first()[0]
+    days = floored_days("last_purchase_date", clock) if clock else F.lit(None).cast("bigint")
+    spend = table.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "transaction_count", F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("total_spend"), "last_purchase_date", days.alias("days_since_last_purchase"))
+    return access.with_rfm_scores(spend).drop("days_since_last_purchase")
+
+
+def streaming_customer_summary(spark: SparkSession, source_dir: str, lake: Lake, checkpoint_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each customer's totals and scores current as transactions arrive, late ones included.
+
+    The stream's state holds the totals of every customer; a batch hands on
+    those that changed, which replace the stored ones.  A batch that is run
+    again after a stop writes the same rows.  Sales without a customer are
+    kept as one row, as they move the clock too.  Returns the current scores.
+    """
+    sales = process.standardize_transactions(_stream(spark, source_dir, POS_TRANSACTIONS, max_files_per_trigger))
+    totals = sales.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum(exact_amount("amount")).alias("spend"), F.max("transaction_date").alias("last_purchase_date"))
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+    _run(totals.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: merge_customers(batch, lake, f"{stream}-{batch_id}"))
+         .option("checkpointLocation", checkpoint_dir))
+    return current_customer_scores(lake)
+
+
 def landing_part(object_name: Column) -> Column:
     """Partition of a landed file: the date folder in its name, else one of LANDING_BUCKETS by hash.
 
