@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import process
@@ -141,6 +141,34 @@ def failed_checks(report: DataFrame) -> DataFrame:
     return report.where(F.col("passed") == F.lit(False))
 
 
+def check_outages(report: DataFrame) -> DataFrame:
+    """Each unbroken stretch of failed runs of a check, and when the check passed again.
+
+    A check is a dataset, check type and column; its runs follow each other by
+    time, then run id, and a run fails if any of its results for the check does.
+    Runs are first drawn together month by month, so that a check with a very
+    long history is spread over tasks; only the stretches of the months, which
+    are few, are then put in order as a whole.
+    """
+    check = ["dataset", "check_type", "column"]
+    runs = report.where(F.col("passed").isNotNull()).groupBy(*check, F.struct("timestamp", "run_id").alias("run")).agg((~F.bool_and("passed")).alias("failed"))
+
+    def stretches(rows: DataFrame, within: list, *totals: F.Column) -> DataFrame:
+        """Neighbouring rows that all failed or all passed, as one."""
+        ordered = Window.partitionBy(*within).orderBy("run")
+        turns = rows.withColumn("turn", (F.col("failed") != F.lag("failed", 1).over(ordered)).cast("int"))
+        turns = turns.withColumn("stretch", F.coalesce(F.sum("turn").over(ordered), F.lit(0)))
+        return turns.groupBy(*within, "stretch", "failed").agg(F.min("run").alias("run"), *totals).drop("stretch")
+
+    monthly = stretches(runs.withColumn("month", F.trunc(F.to_date("run.timestamp"), "month")), [*check, "month"],
+                        F.max("run.timestamp").alias("last_at"), F.count("*").alias("runs")).drop("month")
+    whole = stretches(monthly, check, F.max("last_at").alias("last_at"), F.sum("runs").alias("runs"))
+    following = F.lead("run.timestamp").over(Window.partitionBy(*check).orderBy("run"))
+    return whole.withColumn("recovered_at", following).where("failed").select(
+        *check, F.col("run.run_id").alias("first_run_id"), F.col("run.timestamp").alias("failed_at"), F.col("last_at").alias("last_failed_at"),
+        F.col("runs").alias("failed_runs"), "recovered_at")
+
+
 # Foreign keys of the processed tables: (dataset, column, referenced dataset, referenced column).
 FOREIGN_KEYS = [
     ("processed_transactions", "customer_id", "processed_customers", "customer_id"),

@@ -12,13 +12,15 @@ lake under the session's shared folder and first build what they need.
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import ntz_literal
-from tidewater.operators import access, catalog, customers, forecasts, insights, lineage, policy, process, quality
+from tidewater.operators import access, catalog, customers, forecasts, insights, lineage, policy, process, profiles, quality
 from tidewater.plans import refresh, sql, stages
 from tidewater.schemas import CRM_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 from tidewater.session import new_work_dir
@@ -240,6 +242,18 @@ def failed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.failed_checks(_report(spark, tables_dir))
 
 
+def check_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken stretches of failures of each quality check, and when it passed again."""
+    return quality.check_outages(_report(spark, tables_dir))
+
+
+def period_quality(spark: SparkSession, tables_dir: str, periods: Sequence[tuple[date, date]] | None = None, lake_root: str | None = None) -> DataFrame:
+    """Quality of the transactions delivered in periods, from daily summaries that are stored first."""
+    lake = _lake(spark, lake_root)
+    profiles.store_summaries(lake, _tx(spark, tables_dir), f"all-{uuid.uuid4().hex}")
+    return profiles.period_quality(profiles.stored_summaries(lake), periods)
+
+
 # -- catalog, lineage and policy ------------------------------------------------------------
 
 def metadata_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
