@@ -25,12 +25,12 @@ from tidewater.llm.worker import kept
 
 #: Splits a text into the words that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct runs held by a Python worker; the table is emptied beyond it.
-HELD_WORDS = 700_000
+#: Distinct runs in a Python worker's table.  A full table makes way for a new one, which takes over what is met again.
+HELD_WORDS = 250_000
 #: Words of more bytes are cut where no token can reach across, and contract every copy of a pair in one step.
 LONG_WORD = 64
 #: Texts encoded at once.
-TEXTS = 1000
+TEXTS = 500
 
 ENCODED = "n_tokens long, ids binary, decoded binary"
 
@@ -93,9 +93,10 @@ class BytePairs:
         self.bytes = [self.ranks[bytes([i])] for i in range(256)]
         self.longest = max(map(len, self.ranks))
         self.runs: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         pairs = [((left << 32) | right, rank) for token, rank in self.ranks.items() for i in range(1, len(token))
                  if (left := self.ranks.get(token[:i])) is not None and (right := self.ranks.get(token[i:])) is not None]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "100MB"})
         self._table("merges", pair=pa.array([p for p, _ in pairs], pa.int64()), merged=pa.array([r for _, r in pairs], pa.int32()))
         self._table("vocabulary", token=pa.array(self.ranks.values(), pa.int32()), bytes=pa.array([t.decode("latin-1") for t in self.ranks]))
         self.db.execute("SET VARIABLE vocabulary = (SELECT list(bytes ORDER BY token) FROM vocabulary)")
@@ -113,13 +114,15 @@ class BytePairs:
         """
         texts = [text or "" for text in texts]
         if len(self.runs) > HELD_WORDS:
-            self.runs.clear()
+            self.runs, self.older = {}, self.runs
         first, unknown = {}, set()
         for text in texts:
             start, *runs = _runs(text)
             first[start] = _WORD.findall(start)
             unknown.update(filterfalse(self.runs.__contains__, runs))
-        new = {run: _WORD.findall(" " + run) for run in unknown}
+        known = unknown & self.older.keys()
+        self.runs.update((run, self.older[run]) for run in known)
+        new = {run: _WORD.findall(" " + run) for run in unknown - known}
         words = self._learn({word for found in (first, new) for words in found.values() for word in words})
         self.runs.update((run, b"".join([words[word] for word in found])) for run, found in new.items())
         out = []
