@@ -26,7 +26,7 @@ from tidewater.llm.worker import kept
 #: Splits a text into the words that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct runs in a Python worker's table.  A full table makes way for a new one, which takes over what is met again.
-HELD_WORDS = 250_000
+HELD_WORDS = 400_000
 #: Words of more bytes are cut where no token can reach across, and contract every copy of a pair in one step.
 LONG_WORD = 64
 #: Texts encoded at once.
@@ -88,7 +88,8 @@ def load_ranks(path: str) -> bytes:
 class BytePairs:
     """Encoder and decoder of one rank table, with what it has met so far."""
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, held_words: int = HELD_WORDS) -> None:
+        self.held_words = held_words
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.bytes = [self.ranks[bytes([i])] for i in range(256)]
         self.longest = max(map(len, self.ranks))
@@ -113,7 +114,7 @@ class BytePairs:
         what follows that space, so the first run of a text is encoded apart.
         """
         texts = [text or "" for text in texts]
-        if len(self.runs) > HELD_WORDS:
+        if len(self.runs) > self.held_words:
             self.runs, self.older = {}, self.runs
         first, unknown = {}, set()
         for text in texts:
@@ -187,19 +188,19 @@ def _runs(text: str) -> list[str]:
     return _CUT.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
 
-def _pairs_of(ranks: bytes) -> BytePairs:
+def _pairs_of(ranks: bytes, held_words: int) -> BytePairs:
     """The worker's encoder for a rank file, made once."""
-    return kept(("byte pairs", hashlib.sha256(ranks).digest()), lambda: BytePairs(ranks))
+    return kept(("byte pairs", hashlib.sha256(ranks).digest(), held_words), lambda: BytePairs(ranks, held_words))
 
 
-def encoding(text: Column, ranks: bytes) -> Column:
+def encoding(text: Column, ranks: bytes, held_words: int = HELD_WORDS) -> Column:
     """Struct of the token count, the ids and the bytes decoded from them (see ``ENCODED``).
 
     Null counts as empty: no tokens.  Special tokens in a text are ordinary text.
     """
 
     def encode(column: pa.Array) -> pa.Array:
-        pairs, ids, texts = _pairs_of(ranks), [], []
+        pairs, ids, texts = _pairs_of(ranks, held_words), [], []
         for at in range(0, len(column), TEXTS):
             part = pairs.encode(column.slice(at, TEXTS).to_pylist())
             ids += part
@@ -210,10 +211,11 @@ def encoding(text: Column, ranks: bytes) -> Column:
     return F.arrow_udf(encode, ENCODED)(text)
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, text: str = "text", held_words: int = HELD_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``ids`` and the ``decoded`` bytes.
 
+    ``held_words`` bounds a worker's word table: fewer take less memory and more time.
     Repeated rows are encoded alike, other columns are left out, and an empty
     table gives an empty one.
     """
-    return small_batches(docs).select("doc_id", encoding(F.col(text), ranks).alias("e")).select("doc_id", "e.*")
+    return small_batches(docs).select("doc_id", encoding(F.col(text), ranks, held_words).alias("e")).select("doc_id", "e.*")
