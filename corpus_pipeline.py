@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.llm import benchmark_leaks, byte_pairs, jobs, near_copies, neighbour_vote, pseudonyms
 from tidewater.llm.tables import read_table, stored
 
+#: Words that a worker holds while it encodes; executors grown by the earlier stages leave it less memory.
+HELD_WORDS = 250_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that their nearest labelled neighbours vote to keep."""
@@ -35,7 +38,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    return byte_pairs.encode_documents(docs, jobs.rank_file())
+    return byte_pairs.encode_documents(docs, jobs.rank_file(), held_words=HELD_WORDS)
 
 
 STAGES = [
