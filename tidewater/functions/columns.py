@@ -166,3 +166,11 @@ def mask_text(c: Column | str) -> Column:
         F.lpad(F.conv(F.substring(digest, 1 + 16 * i, 16), 16, 10), 20, "0") for i in range(4)])
     local = F.lower(F.substring_index(c, "@", 1))
     return F.when(c.isNull(), F.lit(None)).when(F.instr(letters, local) > 0, digits).otherwise(letters)
+
+
+def mask_text_sql(column: str) -> str:
+    """SQL text of ``mask_text`` for views, which are stored as SQL."""
+    digest = f"sha2({column}, 256)"
+    letters = f"translate({digest}, '{HEX_DIGITS}', '{MASK_LETTERS}')"
+    digits = "concat(" + ", ".join(f"lpad(conv(substring({digest}, {1 + 16 * i}, 16), 16, 10), 20, '0')" for i in range(4)) + ")"
+    return f"CASE WHEN {column} IS NULL THEN NULL WHEN instr({letters}, lower(substring_index({column}, '@', 1))) > 0 THEN {digits} ELSE {letters} END"

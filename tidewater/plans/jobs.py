@@ -15,16 +15,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import ntz_literal
 from tidewater.operators import access, catalog, customers, forecasts, insights, lineage, policy, process, profiles, quality
-from tidewater.plans import refresh, sql, stages
+from tidewater.plans import refresh, role_views as views, sql, stages
 from tidewater.schemas import CRM_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 from tidewater.session import new_work_dir
-from tidewater.sources import discovery, landing, text_records
+from tidewater.sources import blocks, discovery, landing, text_records, xml_feeds
 from tidewater.sources.lake import ACCESS_ZONE, METADATA_ZONE, PROCESS_ZONE, RAW_ZONE, Lake
 from tidewater.sources.tables import read_source
 
@@ -353,6 +354,22 @@ def file_fingerprint_manifest(spark: SparkSession, tables_dir: str, lake_root: s
     return spark.read.parquet(target)
 
 
+def file_block_hashes(spark: SparkSession, tables_dir: str, block_bytes: int = blocks.BLOCK_BYTES, lake_root: str | None = None) -> DataFrame:
+    """Every version of every landed file with the blocks that changed; block hashes are stored as a governance table."""
+    target = _lake(spark, lake_root).path(METADATA_ZONE, "file_blocks")
+    blocks.file_versions(_landed(spark, tables_dir), block_bytes).write.mode("overwrite").parquet(target)
+    return blocks.changed_blocks(spark.read.parquet(target))
+
+
+def xml_feed_scan(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Typed rows of landed partner feeds; torn feeds and unreadable rows are stored as quarantine."""
+    files = landing.files_under(landing.current_files(_landed(spark, tables_dir)), "/lake/raw-ingestion-zone/partner/", ".xml")
+    target = _lake(spark, lake_root).path(RAW_ZONE, "parsed/partner")
+    status = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    xml_feeds.checked_rows(files).withColumn("status", status).drop("accepted").write.mode("overwrite").partitionBy("status").parquet(target)
+    return spark.read.parquet(target).where("status = 'accepted'").select("source_path", "position", "id", "amount")
+
+
 def _checked_scan(spark, tables_dir, lake_root, prefix, checker, columns, label):
     """Parse landed CSV once, store accepted rows and quarantine together, return the rows."""
     lake = _lake(spark, lake_root)
@@ -490,7 +507,11 @@ PRODUCT_VIEW = (PROCESS_ZONE, stages.TRANSACTION_PRODUCT_VIEW)
 SALES = (ACCESS_ZONE, stages.SALES_BY_CATEGORY)
 ACCESS_OBJECTS = [SALES, (ACCESS_ZONE, stages.CUSTOMER_SUMMARY), (ACCESS_ZONE, stages.PRODUCT_PERFORMANCE)]
 
-_BUILDS = {TRANSACTIONS: _tx, CUSTOMERS: _customers, PRODUCTS: _products, PRODUCT_VIEW: _view,
+RAW_OBJECTS = {(RAW_ZONE, stages.RAW_TRANSACTIONS): "pos_transactions", (RAW_ZONE, stages.RAW_CUSTOMERS): "crm_customers",
+               (RAW_ZONE, stages.RAW_PRODUCTS): "inventory_products"}
+
+_BUILDS = {**{key: partial(read_source, name=table) for key, table in RAW_OBJECTS.items()},
+           TRANSACTIONS: _tx, CUSTOMERS: _customers, PRODUCTS: _products, PRODUCT_VIEW: _view,
            **dict(zip(ACCESS_OBJECTS, (sales_by_category, _summary, _performance)))}
 
 SALES_QUERY = "SELECT * FROM access_zone.analytics_sales_by_category ORDER BY month_year, product_category"
@@ -502,7 +523,7 @@ def _stored_lake(spark, tables_dir, lake_root, objects):
     if not lake_root:
         for zone, name in objects:
             df = _BUILDS[zone, name](spark, tables_dir)
-            lake.write(df, zone, name, "parquet", stages.dataset_tags(name, df))
+            lake.write(df, zone, name, "csv" if zone == RAW_ZONE else "parquet", stages.dataset_tags(name, df))
     return lake
 
 
@@ -513,7 +534,8 @@ def _registered(spark, tables_dir, lake_root, *objects):
 
 
 def _whole_lake(spark, tables_dir, lake_root):
-    return Lake(spark, lake_root) if lake_root else _published_lake(spark, tables_dir)[0]
+    """The given lake, or a new one with all ten datasets that SQL can query."""
+    return _stored_lake(spark, tables_dir, lake_root, _BUILDS)
 
 
 def register_zone_tables(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -521,6 +543,11 @@ def register_zone_tables(spark: SparkSession, tables_dir: str, lake_root: str |
     return sql.register_zone_tables(_whole_lake(spark, tables_dir, lake_root), reset=True)
 
 
+def role_views(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Make each role's masked views of a lake's datasets, with what can be read through them."""
+    return views.describe_views(spark, views.create_role_views(spark, sql.register_tables(_whole_lake(spark, tables_dir, lake_root), reset=True)))
+
+
 def sql_over_zones(spark: SparkSession, tables_dir: str, query: str = SALES_QUERY, lake_root: str | None = None) -> DataFrame:
     """Run SQL text against the registered zone tables; a new lake is built whole unless only SALES_QUERY is asked."""
     if query == SALES_QUERY:

@@ -132,6 +132,7 @@ class Lake:
             writer.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE).csv(target)
         else:
             writer.parquet(target)
+        self._refresh_table(zone, object_name)
         rows = int(observation.get["rows"])
         record = _dataset_record(zone, object_name, fmt, rows, df, tags)
         self._append_metadata(record)
@@ -163,10 +164,17 @@ class Lake:
         held = self.spark.read.schema(rows.schema).parquet(staged)
         # Rows of a partition come together in as few files as their size allows.
         held.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(target)
+        self._refresh_table(zone, object_name)
         self._append_metadata(_dataset_record(zone, object_name, "parquet", self.read(zone, object_name, "parquet", rows.schema).count(), rows, tags))
         note("replaced")
         self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(staged)
 
+    def _refresh_table(self, zone: str, object_name: str) -> None:
+        """Let the catalog table over a dataset, and views of it, see the files that were just written."""
+        table = f"`{zone.replace('-', '_')}`.`{object_name.rsplit('.', 1)[0].replace('/', '_')}`"
+        if self.spark.catalog.tableExists(table):
+            self.spark.catalog.refreshTable(table)
+
     def read(self, zone: str, object_name: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a dataset; CSV needs a declared schema (no inference)."""
         fmt = fmt.lower()
