@@ -136,3 +136,10 @@ def test_empty_tables_give_empty_results(odd):
     none, ranks = odd.limit(0), byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     for result in (line_rules.clean_by_lines(none), pseudonyms.pseudonymise_documents(none, KEY), byte_pairs.encode_documents(none, ranks)):
         assert result.isEmpty()
+
+
+def test_notices_do_not_cross_text_borders(spark):
+    # Made-up texts: only together do the end of one and the start of the next make a notice.
+    texts = ["A line of words that would end in click", " here starts another line of plain words", "Please click here now", "click hclick here"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id int, text string").coalesce(1)
+    assert [r.n_lines_removed for r in line_rules.clean_by_lines(rows).orderBy("doc_id").collect()] == [0, 0, 1, 1]

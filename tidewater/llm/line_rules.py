@@ -142,8 +142,10 @@ def _has_notice(data: np.ndarray, bounds: np.ndarray, notices: tuple[str, ...])
     for notice in map(str.encode, notices):
         at = held.find(notice)
         while at >= 0:
-            found[np.searchsorted(bounds, at, "right") - 1] = True
-            at = held.find(notice, at + len(notice))
+            line = np.searchsorted(bounds, at, "right") - 1
+            # Texts lie one after the other: a phrase that only two neighbours make together is none.
+            found[line] |= at + len(notice) <= bounds[line + 1]
+            at = held.find(notice, at + 1)
     return found
 
 
