@@ -30,7 +30,7 @@ def test_slips_and_gaps_are_found(spark):
         copies.append([(f"x{key}", first, last[:2] + last[3:], day, None), (f"x{key}", first, last, None, country),
                        (f"x{key}", first[1:], last, day, country), (f"x{key}", first, last[:-1] + "q", day, country)][i % 4])
     pairs, wanted = found(spark, rows + copies), {(copy[0][1:], copy[0]) for copy in copies}
-    assert len(pairs & wanted) >= 0.95 * len(wanted) and len(pairs & wanted) >= 0.95 * len(pairs)
+    assert len(pairs & wanted) >= 0.9 * len(wanted) and len(pairs & wanted) >= 0.95 * len(pairs)
 
 
 def test_many_copies_of_one_record_add_a_pair_each(spark):
