@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -143,3 +144,25 @@ def test_notices_do_not_cross_text_borders(spark):
     texts = ["A line of words that would end in click", " here starts another line of plain words", "Please click here now", "click hclick here"]
     rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id int, text string").coalesce(1)
     assert [r.n_lines_removed for r in line_rules.clean_by_lines(rows).orderBy("doc_id").collect()] == [0, 0, 1, 1]
+
+
+def test_marginals_are_those_of_one_unbroken_chain():
+    draw = np.random.default_rng(3)
+    model = toxic_spans.Field(draw.normal(0, 0.6, 50), np.array([[1.5, -1.0], [-0.7, 1.2]]))
+    first = np.cumsum([0, 1, 64, 0, 65, 500, 0, 128, 3])
+    starts = draw.integers(0, 50, (first[-1], 6))
+    marginal, pairs = model.marginals(starts, first)
+    follows, expected, counted = np.exp(model.follows), [], np.zeros((2, 2))
+    for begin, end in zip(first, first[1:]):
+        state = np.stack([np.ones(end - begin), np.exp(model.starts[starts[begin:end]].sum(1))], 1)
+        ahead, back = state.copy(), np.ones_like(state)
+        for t in range(1, len(state)):
+            ahead[t] *= ahead[t - 1] @ follows
+            ahead[t] /= ahead[t].sum()
+        for t in range(len(state) - 2, -1, -1):
+            back[t] = follows @ (state[t + 1] * back[t + 1])
+            back[t] /= back[t].sum()
+            both = ahead[t][:, None] * follows * (state[t + 1] * back[t + 1])
+            counted += both / both.sum()
+        expected.extend((ahead * back)[:, 1] / (ahead * back).sum(1))
+    assert np.allclose(marginal, expected) and np.allclose(pairs, counted)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import words as W
 from tidewater.llm.tables import fold, labelled_sample
 
-#: Labelled documents at most, words per chain, and the table size of hashed word starts.
+#: Labelled documents at most, words that are worked on as one link of a text, and the table size of hashed word starts.
 SAMPLE_ROWS, CHAIN, STARTS = 3000, 64, 1 << 22
 #: A word is known by its first bytes of these lengths, and as a whole.
 LENGTHS = (4, 5, 6, 7, 8)
@@ -47,16 +47,20 @@ class Field:
     def marginals(self, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probability of being toxic, and of each pair of tags in all.
 
-        Texts are cut into chains of CHAIN words at most.
+        Each text is one unbroken chain.  It is worked on in links of CHAIN words
+        at most, all of them at once, which hand each other their messages.
         """
-        at, length = _chains(first)
+        at, length = _links(first)
         inside = np.arange(CHAIN) < length[:, None]
         place = np.minimum(at[:, None] + np.arange(CHAIN), len(starts) - 1)
         push = np.exp(np.clip(self.starts[starts].sum(1), -30, 30))
         state = np.ones((CHAIN, len(at), 2))
         state[:, :, 1] = np.where(inside, push[place], 1).T
         follows, ahead, back = np.exp(self.follows), np.empty_like(state), np.ones_like(state)
-        ahead[0] = state[0] / state[0].sum(1, keepdims=True)
+        place_in_text = np.arange(len(at)) - np.maximum.accumulate(np.where(np.isin(at, first), np.arange(len(at)), 0))
+        before, back[-1] = _messages(state, inside, follows, place_in_text)
+        ahead[0] = before * state[0]
+        ahead[0] /= ahead[0].sum(1, keepdims=True)
         for t in range(1, CHAIN):
             ahead[t] = ahead[t - 1] @ follows * state[t]
             ahead[t] /= ahead[t].sum(1, keepdims=True)
@@ -69,11 +73,37 @@ class Field:
         for t in range(CHAIN - 1):
             held = ahead[t][:, :, None] * follows * (state[t + 1] * back[t + 1])[:, None]
             pairs += (held / held.sum((1, 2), keepdims=True))[inside[:, t + 1]].sum(0)
-        return toxic.T[inside], pairs
+        later = np.flatnonzero(place_in_text)
+        held = ahead[-1][later - 1][:, :, None] * follows * (state[0] * back[0])[later][:, None]
+        return toxic.T[inside], pairs + (held / held.sum((1, 2), keepdims=True)).sum(0)
 
 
-def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and length of every chain."""
+def _messages(state: np.ndarray, inside: np.ndarray, follows: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before each link say of its first tag, and the words after it of its last.
+
+    A link's words act on a message like one matrix, so a text's links are
+    passed in turn, without looking at their words again.
+    """
+    before, after = np.ones((len(place), 2)), np.ones((len(place), 2))
+    if not place.any():
+        return before, after
+    passed = np.eye(2) * state[0][:, None]
+    for t in range(1, len(state)):
+        passed = np.where(inside[:, t, None, None], passed @ follows * state[t][:, None], passed)
+        passed /= passed.sum((1, 2), keepdims=True)
+    order = np.argsort(place, kind="stable")
+    turns = np.split(order, np.cumsum(np.bincount(place))[:-1])[1:]
+    for links in turns:
+        held = (before[links - 1][:, None] @ passed[links - 1])[:, 0] @ follows
+        before[links] = held / held.sum(1, keepdims=True)
+    for links in reversed(turns):
+        held = (passed[links] @ after[links][:, :, None])[:, :, 0] @ follows.T
+        after[links - 1] = held / held.sum(1, keepdims=True)
+    return before, after
+
+
+def _links(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and length of every link."""
     count = -(-np.diff(first) // CHAIN)
     text = np.repeat(np.arange(len(count)), count)
     at = first[text] + CHAIN * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
@@ -116,8 +146,8 @@ def fit_field(texts: pa.Array, toxic: np.ndarray) -> Field:
     before = np.cumsum([0, *(len(p[0]) for p in parts)])
     first = np.concatenate([*(p[1][:-1] + n for p, n in zip(parts, before)), before[-1:]])
     tags = label_words(starts, first, toxic)
-    # Chains with a toxic word, and as many of the others, taken evenly.
-    at, length = _chains(first)
+    # Links with a toxic word, and as many of the others, taken evenly, are learned from as texts of their own.
+    at, length = _links(first)
     marked = np.add.reduceat(tags, at) > 0
     plain = np.flatnonzero(~marked)
     used = np.sort(np.concatenate([np.flatnonzero(marked), plain[::max(1, len(plain) // max(2000, 2 * int(marked.sum())))]]))
