@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidewater.operators import access, process
-from tidewater.schemas import POS_TRANSACTIONS
+from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
 from tidewater.session import join_path, new_work_dir
 from tidewater.sources.lake import Lake
 from tidewater.streaming import jobs as streaming
@@ -60,3 +60,19 @@ def test_recency_falls_without_a_purchase(spark):
     assert scores(("a", 0), ("b", None)) == {"a": ("3-Recent", 1), "b": ("1-Inactive", 1)}
     assert scores(("c", 15)) == {"a": ("2-Moderate", 1), "b": ("1-Inactive", 1), "c": ("3-Recent", 1)}
     assert scores((None, 40), ("c", 1)) == {"a": ("1-Inactive", 1), "b": ("1-Inactive", 1), "c": ("1-Inactive", 2)}
+
+
+def test_date_folders_get_one_file_each_from_several_tasks(spark):
+    work = new_work_dir(spark, "stream")
+    # Made-up files: three a day on 40 days, the third landed again on the last day.
+    day = lambda i: datetime(2025, 3, 1) + timedelta(days=i)
+    path = lambda i, name: f"/lake/raw/sales/{day(i):%Y/%m/%d}/{name}.csv"
+    first = [(path(i, name), day(i), bytearray(f"{i}{name}".encode())) for i in range(40) for name in "abc"]
+    again = [(path(i, "c"), day(40), bytearray(b"new")) for i in range(40)]
+    for rows in (first, again):
+        spark.createDataFrame(rows, LANDING_FILES).coalesce(1).write.mode("append").parquet(join_path(work, "source"))
+        got = streaming.streaming_raw_file_landing(spark, join_path(work, "source"), join_path(work, "table"), join_path(work, "checkpoint"))
+    want = {(row[0], bytes(row[2])) for row in first if not row[0].endswith("c.csv")} | {(row[0], b"new") for row in again}
+    assert {(f"/lake/{row.zone}/{row.object_name}", bytes(row.content)) for row in got.collect()} == want and got.count() == 120
+    files = [row[0] for row in spark.read.parquet(join_path(work, "table")).select(F.input_file_name()).distinct().collect()]
+    assert len(files) == 40 and len({name.rsplit("/", 1)[1][:10] for name in files}) > 1

@@ -19,6 +19,8 @@ from tidewater.sources.lake import ACCESS_ZONE, Lake, read_or_empty
 CUSTOMER_TOTALS, CUSTOMER_PARTS = "streams/customer_totals.parquet", 256
 #: Partitions for landed files without a date folder.
 LANDING_BUCKETS = 64
+#: Date folders that one task writes, and bytes of content from which a folder gets a further file.
+FOLDERS_PER_TASK, LANDED_FILE_BYTES = 16, 128 * 1024 * 1024
 LANDING_TABLE_SCHEMA = "zone string, object_name string, modified_at timestamp_ntz, content binary, part string"
 
 
@@ -179,8 +181,20 @@ def merge_landed_files(batch: DataFrame, batch_id: int, table_dir: str, staging_
         merged = existing.unionByName(incoming).groupBy("part", "zone", "object_name").agg(latest).select("part", "zone", "object_name", "v.*")
         merged.write.mode("overwrite").parquet(rows_dir)
         spark.range(batch_id, batch_id + 1).toDF("batch_id").write.mode("overwrite").parquet(marker_dir)
-    (spark.read.schema(LANDING_TABLE_SCHEMA).parquet(rows_dir).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part").parquet(table_dir))
+    staged = spark.read.schema(LANDING_TABLE_SCHEMA).parquet(rows_dir)
+    by_folder(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_dir)
+
+
+def by_folder(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a date folder together, so that it gets one file, or one per LANDED_FILE_BYTES of content.
+
+    Creating a file costs more than filling a small one, so the folders are
+    dealt out to several tasks however little they hold.
+    """
+    found = rows.agg(F.count_distinct("part").alias("folders"), F.coalesce(F.sum(F.length("content")), F.lit(0)).alias("size")).first()
+    files = 1 + found["size"] // (max(found["folders"], 1) * LANDED_FILE_BYTES)
+    tasks = 1 + max(found["folders"] // FOLDERS_PER_TASK, found["size"] // LANDED_FILE_BYTES)
+    return rows.repartition(tasks, "part", F.pmod(F.xxhash64("object_name"), F.lit(files)))
 
 
 def _landing_table(spark: SparkSession, table_dir: str) -> DataFrame:
