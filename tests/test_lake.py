@@ -135,3 +135,11 @@ def test_reset_keeps_tables_it_did_not_register(spark, sf001):
         spark.sql("DROP TABLE IF EXISTS process_zone.someone_elses")
         spark.sql("DROP TABLE IF EXISTS process_zone.sales_transactions")
     sql.register_zone_tables(lake, reset=True)
+
+
+def test_csv_datasets_are_stored_compressed(spark):
+    lake = Lake(spark, new_work_dir(spark, "lake"))
+    rows = spark.range(5000).selectExpr("id", "'one of many equal words' AS words")
+    lake.write(rows, "raw-ingestion-zone", "crm/words.csv", "csv")
+    assert lake.list_objects("raw-ingestion-zone").agg({"length": "sum"}).first()[0] < 50_000
+    assert sorted(lake.read("raw-ingestion-zone", "crm/words.csv", "csv", rows.schema).collect()) == sorted(rows.collect())
