@@ -93,6 +93,7 @@ def test_register_and_sql_reports(spark, sf001):
     assert spark.sql(sql.PREVIEW_SQL).count() == 10
     assert spark.sql(sql.PRODUCT_JOIN_SQL).where("product_name IS NULL").count() == 0
     assert sql.sql_over_zones(spark, "CREATE OR REPLACE TEMP VIEW v AS SELECT 1").count() == 0
+    spark.catalog.dropTempView("v")
 
 
 def test_governance_report_on_empty_logs(spark):

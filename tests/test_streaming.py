@@ -31,6 +31,31 @@ def test_ingest_resumes_after_a_stop(spark, sf001):
     assert run().count() == got.count()
 
 
+def test_sales_of_a_month_are_totalled_anew_only_when_it_gets_rows(spark, tmp_path):
+    source, sink = str(tmp_path / "source"), tmp_path / "sink"
+    products = spark.createDataFrame([("p", "Pen", "office", 1.0, True)], "product_id string, product_name string, category string, price double, in_stock boolean")
+
+    def land(*sales):
+        rows = [(number, "c", datetime(2025, month, 5), "p", amount, "cash", "f.csv", datetime(2025, 6, 1)) for number, month, amount in sales]
+        spark.createDataFrame(rows, POS_TRANSACTIONS).coalesce(1).write.mode("append").parquet(source)
+        got = streaming.streaming_sales_by_category(spark, source, products, str(sink), str(tmp_path / "checkpoint"), 1)
+        return sorted((r.month_year, r.total_sales, r.transaction_count, r.unique_transaction_count) for r in got.collect())
+
+    assert land((1, 1, 2.0), (2, 2, 3.0)) == [("2025-01", 2.0, 1, 1), ("2025-02", 3.0, 1, 1)]
+    february = set((sink / "month_year=2025-02").iterdir())
+    assert land((1, 1, 2.0), (3, 1, 4.5)) == [("2025-01", 8.5, 3, 2), ("2025-02", 3.0, 1, 1)]
+    assert february and set((sink / "month_year=2025-02").iterdir()) == february
+
+
+def test_a_batch_of_sales_that_runs_again_counts_once(spark):
+    work = new_work_dir(spark, "stream")
+    batch = spark.createDataFrame([("Office", 1, 2.0, "2025-01"), ("Office", 1, 2.0, "2025-01")], "category string, transaction_id long, amount double, month_year string")
+    for number in (0, 1, 1):
+        streaming.retotal_months(batch, number, join_path(work, "sold"), join_path(work, "sink"))
+    (total,) = spark.read.parquet(join_path(work, "sink")).collect()
+    assert (total.total_sales, total.transaction_count, total.unique_transaction_count) == (8.0, 4, 1)
+
+
 def test_customer_scores_equal_a_batch_after_a_stop(spark, sf001):
     work = new_work_dir(spark, "stream")
     lake = Lake(spark, join_path(work, "lake"))

@@ -30,20 +30,20 @@ FREQUENCY_OTHERWISE = "1-Rare"
 MONETARY_BANDS = [(800, "3-High"), (500, "2-Medium")]
 MONETARY_OTHERWISE = "1-Low"
 
-def _in_category_month(view: DataFrame) -> DataFrame:
+def in_category_month(view: DataFrame) -> DataFrame:
     """View rows with a category and a month (a month exists exactly when the sale has a date)."""
     return view.where(F.col("category").isNotNull() & F.col("transaction_date").isNotNull()
                       & F.col("month_year").isNotNull())
 
 
-def _category_month_totals(view: DataFrame, distinct_count) -> DataFrame:
+def category_month_totals(rows: DataFrame) -> DataFrame:
+    """Totals, means, amount count and distinct transactions of rows that all have a category and a month."""
     total = money_sum("amount")
-    return (_in_category_month(view)
-            .groupBy(F.col("category").alias("product_category"), "month_year")
+    return (rows.groupBy(F.col("category").alias("product_category"), "month_year")
             .agg(F.coalesce(total, F.lit(0.0)).alias("total_sales"),
                  F.try_divide(total, F.count("amount").cast("double")).alias("average_sale"),
                  F.count("amount").alias("transaction_count"),
-                 distinct_count.alias("unique_count")))
+                 F.count_distinct("transaction_id").alias("unique_transaction_count")))
 
 
 def sales_by_category(view: DataFrame) -> DataFrame:
@@ -52,9 +52,8 @@ def sales_by_category(view: DataFrame) -> DataFrame:
     Groups with a null category or month are left out; the empty category is
     a group.  Sorted by month, then category.
     """
-    out = _category_month_totals(view, F.count_distinct("transaction_id"))
-    return (out.withColumnRenamed("unique_count", "unique_transaction_count")
-            .orderBy(F.asc_nulls_last("month_year"), F.asc_nulls_last("product_category")))
+    return category_month_totals(in_category_month(view)).orderBy(
+        F.asc_nulls_last("month_year"), F.asc_nulls_last("product_category"))
 
 
 def approx_sales_by_category(view: DataFrame, log_buckets: int = 12) -> DataFrame:
@@ -66,7 +65,7 @@ def approx_sales_by_category(view: DataFrame, log_buckets: int = 12) -> DataFram
     row count and to at least 1.
     """
     total = money_sum("amount")
-    return (_in_category_month(view)
+    return (in_category_month(view)
             .groupBy(F.col("category").alias("product_category"), "month_year")
             .agg(F.coalesce(total, F.lit(0.0)).alias("total_sales"),
                  F.try_divide(total, F.count("amount").cast("double")).alias("average_sale"),

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions import exact_amount, floored_days, year_month
+from tidewater.functions import exact_amount, floored_days
 from tidewater.operators import access, process
 from tidewater.schemas import LANDING_FILES, POS_TRANSACTIONS
 from tidewater.session import join_path
 from tidewater.sources import landing
 from tidewater.sources.lake import ACCESS_ZONE, Lake, read_or_empty
 
+#: Rows that a stream keeps to total a month anew, and the totals; both are stored by month.
+SOLD_SCHEMA = "category string, transaction_id bigint, amount double, batch bigint, month_year string"
+MONTH_TOTALS_SCHEMA = ("product_category string, total_sales double, average_sale double, transaction_count bigint, "
+                       "unique_transaction_count bigint, month_year string")
 #: Totals of every customer that a stream keeps, and the parts they are stored in.
 CUSTOMER_TOTALS, CUSTOMER_PARTS = "streams/customer_totals.parquet", 256
 #: Partitions for landed files without a date folder.
@@ -53,53 +57,41 @@ def incremental_transaction_ingest(spark: SparkSession, source_dir: str, sink_di
     return spark.read.parquet(sink_dir)
 
 
+def retotal_months(batch: DataFrame, batch_id: int, sold_dir: str, sink_dir: str) -> None:
+    """Store newly sold rows by month and replace the totals of the months that got any.
+
+    A batch has a folder of its own, so one that is run again after a stop
+    takes the place of what it stored before, and no row counts twice.
+    """
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").partitionBy("month_year").parquet(join_path(sold_dir, f"batch={batch_id}"))
+    sold = spark.read.schema(SOLD_SCHEMA).parquet(sold_dir)
+    months = [row.month_year for row in sold.where(F.col("batch") == batch_id).select("month_year").distinct().collect()]
+    totals = access.category_month_totals(sold.where(F.col("month_year").isin(months)))
+    totals.repartition("month_year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_year").parquet(sink_dir)
+
+
 def streaming_sales_by_category(spark: SparkSession, source_dir: str, products: DataFrame,
                                 sink_dir: str, checkpoint_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep monthly sales per category current as transactions arrive, late rows included.
 
-    One stateful query: every arriving row feeds the totals and counts of its
-    (category, month), and the first arrival of each (category, month,
-    transaction) key, found by streaming deduplication, feeds the distinct
-    count.  No watermark is set, so a row counts in its month however late it
-    arrives; the deduplication state grows with the number of distinct
-    transactions and is spread over the state-store partitions.  Each trigger
-    overwrites the sink with the current value of every category and month,
-    so a replayed batch writes the same table.  Returns the stored table.
+    Sold rows are kept by month in the checkpoint folder, which belongs to this
+    stream alone, and a batch totals anew the months that it has rows of.  So a
+    row counts in its month however late it arrives, distinct transactions are
+    counted exactly, and neither memory nor the work of a batch grows with the
+    months that it leaves alone.  Returns the stored totals.
     """
-    dim = process.standardize_products(products).select("product_id", "category")
-    keys = ["product_category", "month_year"]
-
-    def view() -> DataFrame:
-        tx = process.standardize_transactions(_stream(spark, source_dir, POS_TRANSACTIONS,
-                                                      max_files_per_trigger))
-        return (tx.join(dim, on="product_id", how="left")
-                .withColumn("month_year", year_month("transaction_date"))
-                .where(F.col("category").isNotNull() & F.col("transaction_date").isNotNull()
-                       & F.col("month_year").isNotNull())
-                .select(F.col("category").alias("product_category"), "month_year", "transaction_id",
-                        exact_amount("amount").alias("amount")))
-
-    every_row = view().withColumn("first_of_key", F.lit(False))
-    first_rows = (view().dropDuplicates(keys + ["transaction_id"])
-                  .select(*keys, "transaction_id", F.lit(None).cast("decimal(28,10)").alias("amount"),
-                          F.lit(True).alias("first_of_key")))
-    current = (every_row.unionByName(first_rows).groupBy(*keys).agg(
-        F.sum(F.when(~F.col("first_of_key"), F.col("amount"))).alias("_total"),
-        F.count(F.when(~F.col("first_of_key"), F.col("amount"))).alias("transaction_count"),
-        F.count(F.when(F.col("first_of_key"), F.lit(1))).alias("unique_transaction_count"))
-        .select(*keys,
-                F.coalesce(F.col("_total").cast("double"), F.lit(0.0)).alias("total_sales"),
-                F.try_divide(F.col("_total").cast("double"), F.col("transaction_count").cast("double"))
-                .alias("average_sale"),
-                "transaction_count", "unique_transaction_count"))
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_dir)
-
-    _run(current.writeStream.outputMode("complete").foreachBatch(overwrite)
+    # Create the (empty) table once, so it can be read when nothing was sold yet.
+    spark.createDataFrame([], MONTH_TOTALS_SCHEMA).write.mode("ignore").partitionBy("month_year").parquet(sink_dir)
+    sales = process.transaction_product_view(
+        process.standardize_transactions(_stream(spark, source_dir, POS_TRANSACTIONS, max_files_per_trigger)),
+        process.standardize_products(products))
+    sold = access.in_category_month(sales).select("category", "transaction_id", "amount", "month_year")
+    _run(sold.writeStream.foreachBatch(lambda batch, batch_id: retotal_months(batch, batch_id, join_path(checkpoint_dir, "sold-by-month"), sink_dir))
          .option("checkpointLocation", checkpoint_dir))
-    return spark.read.parquet(sink_dir)
+    return spark.read.schema(MONTH_TOTALS_SCHEMA).parquet(sink_dir).select(
+        "product_category", "month_year", "total_sales", "average_sale", "transaction_count", "unique_transaction_count")
 
 
 def merge_customers(batch: DataFrame, lake: Lake, run: str) -> None:
